@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from limitledger.operators import analytics, approx, audits, balances, limits, report, scoring
 from limitledger.rules import DEFAULT_RULES
+from limitledger.session import run_folder
+from limitledger.sources import sinks
 from limitledger.sources.extracts import EXTRACTS, Extracts
 
 
@@ -160,6 +162,14 @@ def pivot_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.pivot_by_class(*_balances(_x(spark, data_dir)))
 
 
+def sink_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the exposure report as comma-separated text to ``out_dir`` (a new folder under
+    the session's checkpoint root when not given) and return the folder read back."""
+    folder = out_dir or run_folder(spark, "exposure-report-csv")
+    sinks.sink_report(limit_exposure_report(spark, data_dir), folder)
+    return sinks.read_report(spark, folder)
+
+
 # Analyses.
 
 def limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
