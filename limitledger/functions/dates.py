@@ -6,19 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year at the start of the text after leading spaces; anything after it is ignored.
-_MDY = r"^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+_MDY = r"^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
 
 
 def parse_statement_date(raw: Column) -> Column:
     """Statement date text (``MM/DD/YYYY``, ``M/D/YYYY 12:00:00 AM``) as a date, else null.
 
-    Day-first text, ``n/a``, blanks and impossible calendar dates give null.
+    Day-first text, ``n/a``, blanks, year 0000 and impossible calendar dates give null.
     """
-    month = F.regexp_extract(raw, _MDY, 1)
-    day = F.regexp_extract(raw, _MDY, 2)
-    year = F.regexp_extract(raw, _MDY, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(raw.rlike(_MDY), F.try_to_date(iso, "yyyy-MM-dd"))
+    text = F.regexp_extract(raw, _MDY, 1)
+    return F.when(~text.endswith("/0000"), F.try_to_date(text, "M/d/yyyy"))
 
 
 def statement_ymd(raw: Column) -> Column:

@@ -66,11 +66,16 @@ def _is_live() -> Column:
 
 
 def _structural_branch(rules: Rules) -> Column:
-    parent, child = F.col("parent_code"), F.col("child_code")
-    return (
+    """Branch the codes give.  Only a 21-character identifier has a 3-character parent and a
+    4-character child code, so only such lines can fit a branch; for them the codes sit at
+    fixed positions 12-14 and 15-18."""
+    lid = F.col("limit_id")
+    parent, child = F.substring(lid, 12, 3), F.substring(lid, 15, 4)
+    return F.when(
+        F.length(lid) == 21,
         F.when((parent != "000") & (child == "0000"), F.lit(PARENT))
         .when((parent == "000") & child.isin(*rules.card_codes), F.lit(CARD))
-        .when((parent == "000") & ~child.isin(*rules.excluded_child_codes), F.lit(CHILD))
+        .when((parent == "000") & ~child.isin(*rules.excluded_child_codes), F.lit(CHILD)),
     )
 
 

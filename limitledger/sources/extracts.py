@@ -10,6 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,30 @@ def extract_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Hash-spread a scan that has fewer partitions than the cluster has cores.
+
+    A delivery stored as one small file (one Parquet row group) is read by a single task,
+    and the text parsing that follows is CPU-bound per row.  Large inputs already have more
+    splits than cores and are returned unchanged, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+
+
+def extract_schema(name: str) -> StructType:
+    """All columns of an extract as nullable text, in delivery order."""
+    return StructType([StructField(c, StringType(), True) for c in EXTRACTS[name].columns])
+
+
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One extract stored as Parquet under ``data_dir`` (``<name>.parquet``)."""
-    return spark.read.parquet(extract_path(data_dir, name))
+    """One extract stored as Parquet under ``data_dir`` (``<name>.parquet``).
+
+    The declared text schema is given to the reader, so no job is spent inferring it; a
+    column missing from the files reads as null."""
+    return spread_small_input(spark.read.schema(extract_schema(name)).parquet(extract_path(data_dir, name)))
 
 
 class Extracts:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from limitledger.sources.delimited import MISSING_MARK
 from limitledger.sources.ingest import read_typed, type_statement
-from limitledger.streaming.sources import extract_schema
+from limitledger.sources.extracts import extract_schema
 
 
 def start_statement_ingest(

@@ -9,20 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
 from limitledger.functions import coerce_amount, normalize_customer_key, parse_statement_date
-from limitledger.sources.extracts import EXTRACTS
+from limitledger.sources.extracts import extract_schema
 
 # Statement dates of one delivery lie within this span; it bounds de-duplication state.
 STATEMENT_SPAN = "10 days"
 
 
-def extract_schema(extract_name: str) -> StructType:
-    """All columns of an extract as nullable text, in delivery order."""
-    return StructType([StructField(c, StringType(), True) for c in EXTRACTS[extract_name].columns])
-
-
 def stream_extract(spark: SparkSession, folder: str, extract_name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of one extract as they land as Parquet files in ``folder``."""
     reader = spark.readStream.schema(extract_schema(extract_name))

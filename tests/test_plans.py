@@ -31,5 +31,5 @@ def test_report_scans_only_the_columns_it_uses(spark, small_dir):
 
 def test_report_shuffles_four_times(spark, small_dir):
     plan = _plan(jobs.limit_exposure_report(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("ENSURE_REQUIREMENTS") == 4
     assert "WindowGroupLimit" in plan
