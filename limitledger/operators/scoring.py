@@ -4,7 +4,9 @@ Features come from the limit summary and every balance source except the overdue
 overdrafts themselves (which are the label); they are built with one aggregation per
 customer and fed to a Spark ML logistic regression, so training and scoring are distributed.
 Customers are split into training and held-out sets by a hash of their key, which keeps the
-split stable across runs and executor retries.
+split stable across runs and executor retries.  The feature table is checkpointed to the
+session's checkpoint folder, so fitting (several passes) and scoring read it instead of
+recomputing the aggregation, and a lost executor does not replay the whole lineage.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from limitledger.operators.balances import (
 )
 from limitledger.operators.limits import SUMMARY_COLUMNS
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, OTHER, REVOLVING, Rules
+from limitledger.session import checkpoint_root
 
 _BALANCE_FEATURES = {
     "loan_revolving": (LOAN, REVOLVING),
@@ -90,8 +93,11 @@ def overdue_risk_score(summary: DataFrame, loans, overdrafts, overdue, cards, gu
                        rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer with a limit: the label, the predicted probability of holding overdue
     overdrafts and whether the customer was held out of training."""
-    features = risk_features(summary, loans, overdrafts, overdue, cards, guarantees, lcs, rules).withColumn(
-        "held_out", held_out()
+    checkpoint_root(summary.sparkSession)
+    features = (
+        risk_features(summary, loans, overdrafts, overdue, cards, guarantees, lcs, rules)
+        .withColumn("held_out", held_out())
+        .checkpoint()
     )
     pipeline = Pipeline(
         stages=[

@@ -108,11 +108,21 @@ def exposure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.exposure_table(limits.customer_limit_summary(x.limits), *_balances(x))
 
 
-def limit_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure report as a lazy DataFrame (nothing written)."""
     x = _x(spark, data_dir)
     return report.limit_exposure_report(limits.customer_limit_summary(x.limits), *_balances(x))
 
 
+def limit_exposure_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the exposure report as a Parquet table at ``out_dir`` (a new folder under the
+    session's checkpoint root when not given), replacing any previous report there, and
+    return the written table."""
+    folder = out_dir or run_folder(spark, "exposure-report")
+    exposure_report(spark, data_dir).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def project_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.project_statement(*_balances(_x(spark, data_dir)))
 
@@ -166,18 +176,18 @@ def sink_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the exposure report as comma-separated text to ``out_dir`` (a new folder under
     the session's checkpoint root when not given) and return the folder read back."""
     folder = out_dir or run_folder(spark, "exposure-report-csv")
-    sinks.sink_report(limit_exposure_report(spark, data_dir), folder)
+    sinks.sink_report(exposure_report(spark, data_dir), folder)
     return sinks.read_report(spark, folder)
 
 
 # Analyses.
 
 def limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.limit_utilisation(limit_exposure_report(spark, data_dir))
+    return analytics.limit_utilisation(exposure_report(spark, data_dir))
 
 
 def over_limit_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.over_limit_customers(limit_exposure_report(spark, data_dir))
+    return analytics.over_limit_customers(exposure_report(spark, data_dir))
 
 
 def exposure_without_limit(spark: SparkSession, data_dir: str) -> DataFrame:

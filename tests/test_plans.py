@@ -9,7 +9,7 @@ from limitledger.plans import jobs
 TABLE_JOBS = [
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in ("overdue_risk_score", "sink_report")
+    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in ("overdue_risk_score", "sink_report", "limit_exposure_report")
 ]
 
 
@@ -25,11 +25,25 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, small_dir, name):
 
 
 def test_report_scans_only_the_columns_it_uses(spark, small_dir):
-    plan = _plan(jobs.limit_exposure_report(spark, small_dir))
+    plan = _plan(jobs.exposure_report(spark, small_dir))
     assert "vn_full_name" not in plan and "maturity_date" not in plan and "note" not in plan
 
 
 def test_report_shuffles_four_times(spark, small_dir):
-    plan = _plan(jobs.limit_exposure_report(spark, small_dir))
+    """The plan of a large input: with splits smaller than the files every scan has more
+    splits than cores, so no scan is spread and only the report's own exchanges remain."""
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        plan = _plan(jobs.exposure_report(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert plan.count("ENSURE_REQUIREMENTS") == 4
+    assert "REPARTITION_BY_NUM" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_small_scans_are_spread_by_contract_number(spark, small_dir):
+    plan = _plan(jobs.exposure_report(spark, small_dir))
+    assert "hashpartitioning(limit_id" in plan and "hashpartitioning(ld_id" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") <= 4
