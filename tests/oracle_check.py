@@ -53,6 +53,11 @@ def compare(spark, name: str, data_dir: str) -> tuple[bool, str]:
     cols, rows = duckdb_rows(sql, data_dir)
     if [c.lower() for c in cols] != [c.lower() for c in spark_cols]:
         return False, f"columns differ: spark {spark_cols} sql {cols}"
+    return rows_agree(spark_rows, rows)
+
+
+def rows_agree(spark_rows: list[tuple], rows: list[tuple]) -> tuple[bool, str]:
+    """Compare two row lists as multisets after normalising numbers and dates."""
     a = Counter(tuple(_norm(v) for v in r) for r in spark_rows)
     b = Counter(tuple(_norm(v) for v in r) for r in rows)
     if a == b:
