@@ -16,6 +16,8 @@ customer holding many lines never lands whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,12 +178,55 @@ def version_order() -> list[Column]:
     ]
 
 
+VERSION_KEYS = ("branch", "customer_id", "family")
+VERSION_FIELDS = ("serial", "amount", "available", "reducing_limit", "expiry_date", "limit_id")
+
+# Largest number of identical rows one task emits when copies are written back out.
+COPY_CHUNK_ROWS = 100_000
+
+
 def pick_latest(candidates: DataFrame) -> DataFrame:
     """Keep the first row of ``version_order`` per branch, customer and family."""
-    window = Window.partitionBy("branch", "customer_id", "family").orderBy(*version_order())
+    window = Window.partitionBy(*VERSION_KEYS).orderBy(*version_order())
     return candidates.withColumn("_version", F.row_number().over(window)).filter("_version = 1").drop("_version")
 
 
+def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
+    """Every row ``copies`` times (rows with zero or null copies vanish), without the count.
+
+    A row first becomes one descriptor per chunk of at most ``chunk_rows`` copies; the
+    descriptors are hash-spread before they are expanded, so a count in the billions is
+    written out by many tasks, not by the one that computed it."""
+    n = F.col(copies).cast("long")
+    chunk = F.lit(chunk_rows).cast("long")
+    last_chunk = F.floor((n - 1) / chunk).cast("long")
+    described = rows.filter(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    sized = described.withColumn("_size", F.least(chunk, n - F.col("_chunk") * chunk))
+    spread = sized.repartition(*[F.col(f"`{c}`") for c in rows.columns if c != copies], F.col("_chunk"))
+    expanded = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+    return expanded.drop(copies, "_chunk", "_size", "_copy")
+
+
+def superseded_versions(candidates: DataFrame) -> DataFrame:
+    """Candidate lines that are not the chosen version of their branch, customer and family:
+    every line that differs from the chosen one, and all but one of the lines identical to it.
+
+    The choice is the skew-safe top-1 of ``pick_latest``; lines meet their group's choice in
+    an equi-join (a hot group on the candidate side is split by adaptive execution).  Equal
+    output lines are then counted with a partial aggregate, one less for the chosen line, and
+    written back out by ``repeat_rows``.  Returns ``limit_id`` and ``customer_id``."""
+    chosen = pick_latest(candidates).select(
+        *[F.col(c).alias(f"_chosen_{c}") for c in VERSION_KEYS + VERSION_FIELDS]
+    )
+    same_group = reduce(lambda a, b: a & b, [candidates[c].eqNullSafe(chosen[f"_chosen_{c}"]) for c in VERSION_KEYS])
+    same_line = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_chosen_{c}")) for c in VERSION_FIELDS])
+    paired = candidates.join(chosen, same_group, "inner").select(*VERSION_KEYS, "limit_id", same_line.alias("_chosen"))
+    counted = paired.groupBy(*VERSION_KEYS, "limit_id", "_chosen").agg(
+        (F.count(F.lit(1)) - F.when(F.col("_chosen"), 1).otherwise(0)).alias("_copies")
+    )
+    return repeat_rows(counted.select("limit_id", "customer_id", "_copies"), "_copies")
+
+
 def version_candidates(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live parent, stand-alone and remaining card lines tagged with branch and family."""
     lines = decode_limit_lines(limits, rules).filter(F.col("live") & F.col("branch").isNotNull())
@@ -377,11 +422,8 @@ def dropped_limit_audit(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         .when((F.col("branch") == CARD) & F.coalesce(F.col("has_parent"), F.lit(False)), F.lit("card_under_parent"))
     )
     tagged = flagged.withColumn("reason", reason)
-    window = Window.partitionBy("branch", "customer_id", "family").orderBy(*version_order())
-    candidates = tagged.filter(F.col("reason").isNull()).withColumn("_version", F.row_number().over(window))
-    older = candidates.filter("_version > 1").withColumn("reason", F.lit("older_version"))
-    dropped = tagged.filter(F.col("reason").isNotNull()).unionByName(older.drop("_version"))
-    return dropped.select("limit_id", "customer_id", "reason")
+    older = superseded_versions(tagged.filter(F.col("reason").isNull())).withColumn("reason", F.lit("older_version"))
+    return tagged.filter(F.col("reason").isNotNull()).select("limit_id", "customer_id", "reason").unionByName(older)
 
 
 def limit_expiry_ladder(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -47,3 +47,29 @@ def test_report_has_one_row_per_summary_row_and_ignores_repeated_loans(spark, od
     assert report.select("customer_id").distinct().count() == report.count()
     repeated = x.loans.unionByName(x.loans.limit(500))
     assert _set(_report(x, repeated)) == _set(report)
+
+
+def test_repeat_rows_emits_each_count_exactly_in_chunks(spark):
+    from limitledger.operators.limits import repeat_rows
+
+    rows = spark.createDataFrame(
+        [("a", 0), ("b", 1), ("c", 7), ("d", 8), ("e", 23), ("f", None)], "key string, n long"
+    )
+    out = repeat_rows(rows, "n", chunk_rows=7)
+    assert out.columns == ["key"]
+    counts = {r["key"]: r["count"] for r in out.groupBy("key").count().collect()}
+    assert counts == {"b": 1, "c": 7, "d": 8, "e": 23}
+
+
+def test_audit_lists_all_but_one_of_identical_chosen_lines(spark):
+    from limitledger.operators.limits import dropped_limit_audit
+
+    # Made-up limit lines: one parent limit delivered four times, and an older serial of it.
+    line = ("1000001234.1230000.02", "1000001234", "10", "9", "N", "20991231", "04/29/2026", "20260429")
+    older = ("1000001234.1230000.01", "1000001234", "10", "9", "N", "20991231", "04/29/2026", "20260429")
+    columns = "limit_id string, liability_number string, internal_amount string, avail_amt string, reducing_limit string, expiry_date string, txn_date string, date_time string"
+    limits = spark.createDataFrame([line] * 4 + [older], columns)
+    audit = dropped_limit_audit(limits).collect()
+    assert sorted((r["limit_id"], r["reason"]) for r in audit) == sorted(
+        [(line[0], "older_version")] * 3 + [(older[0], "older_version")]
+    )
