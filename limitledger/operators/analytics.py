@@ -48,15 +48,18 @@ def limit_utilisation(report: DataFrame) -> DataFrame:
 def over_limit_customers(report: DataFrame) -> DataFrame:
     """Customers whose funded balance of a class exceeds the limit granted for that class."""
     pairs = [(REVOLVING, "revolving_limit", "funded_revolving"), (NON_REVOLVING, "non_revolving_limit", "funded_non_revolving")]
-    stacked = None
-    for cls, limit_col, funded_col in pairs:
-        part = report.select(
-            "customer_id",
-            F.lit(cls).alias("class"),
-            F.col(limit_col).alias("limit_amount"),
-            to_money(F.coalesce(F.col(funded_col), F.lit(0))).alias("funded"),
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
+    # One row per customer and class from a single pass over the report.
+    classes = F.array(
+        *[
+            F.struct(
+                F.lit(cls).alias("class"),
+                F.col(limit_col).alias("limit_amount"),
+                to_money(F.coalesce(F.col(funded_col), F.lit(0))).alias("funded"),
+            )
+            for cls, limit_col, funded_col in pairs
+        ]
+    )
+    stacked = report.select("customer_id", F.inline(classes))
     breaches = stacked.filter(F.col("funded") > F.col("limit_amount"))
     return breaches.withColumn("excess", to_money(F.col("funded") - F.col("limit_amount")))
 
@@ -164,11 +167,10 @@ def top_exposed_customers(utilisation: DataFrame, k: int = 100) -> DataFrame:
 def exposure_concentration(utilisation: DataFrame) -> DataFrame:
     """Shares of the largest 1, 10 and 100 customers in total exposure and the Herfindahl
     index, over customers with positive exposure."""
-    positive = utilisation.filter(F.col("exposure") > 0).select("exposure")
-    top = _top_by_exposure(utilisation.filter(F.col("exposure") > 0), 100).select(
-        F.col("exposure").alias("top_exposure"), "rank"
-    )
-    stacked = positive.unionByName(top, allowMissingColumns=True)
+    # Both branches start from the same two-column frame, so their shuffles are shared.
+    positive = utilisation.filter(F.col("exposure") > 0).select("customer_id", "exposure")
+    top = _top_by_exposure(positive, 100).select(F.col("exposure").alias("top_exposure"), "rank")
+    stacked = positive.select("exposure").unionByName(top, allowMissingColumns=True)
     e = F.col("exposure").cast("double")
     totals = stacked.agg(
         F.sum(e).alias("total"),
