@@ -26,7 +26,7 @@ from limitledger.operators.balances import (
     overdue_rows,
 )
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, REVOLVING, Rules
-from limitledger.streaming.logs import latest_per_key, read_log, write_batch
+from limitledger.streaming.logs import advance_snapshot, read_log, write_batch
 from limitledger.streaming.sources import distinct_loan_stream
 
 GROUP_KEYS = ["customer_id", "class", "source"]
@@ -71,18 +71,13 @@ def funded_from_groups(groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def _current_groups(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame:
-    return latest_per_key(read_log(spark, log_path, batch_id), GROUP_KEYS)
-
-
 def start_funded_exposure(rows: DataFrame, table: str, checkpoint: str, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Keep ``table/current`` equal to the funded balances of all rows seen so far."""
     groups_path = f"{table.rstrip('/')}/groups"
     current_path = f"{table.rstrip('/')}/current"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, groups_path, batch_id)
-        groups = _current_groups(batch.sparkSession, groups_path, batch_id)
+        groups = advance_snapshot(batch, groups_path, batch_id, GROUP_KEYS)
         funded_from_groups(groups, rules).write.mode("overwrite").parquet(current_path)
 
     return (
@@ -129,8 +124,7 @@ def start_limit_breaches(rows: DataFrame, summary_table: str, table: str, checkp
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, groups_path, batch_id)
-        funded = funded_from_groups(_current_groups(spark, groups_path, batch_id), rules)
+        funded = funded_from_groups(advance_snapshot(batch, groups_path, batch_id, GROUP_KEYS), rules)
         summary = spark.read.parquet(summary_table)
         breaches(summary, funded).write.mode("overwrite").parquet(current_path)
         current = spark.read.parquet(current_path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from limitledger.functions import to_money
-from limitledger.streaming.logs import latest_per_key, read_log, write_batch
+from limitledger.streaming.logs import advance_snapshot
 from limitledger.streaming.sources import DEDUP_KEYS, STATEMENT_SPAN, distinct_loan_stream, keyed_loans
 
 
@@ -60,17 +60,15 @@ def loan_date_updates(loans: DataFrame) -> DataFrame:
 def start_loans_by_statement_date(loans: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep per-date loan totals current in ``table``.
 
-    Every micro-batch logs the dates it changed under ``table/updates`` (idempotent per
-    batch) and republishes ``table/current`` with the latest totals per date and a
+    Every micro-batch folds the dates it changed into a per-batch snapshot of all dates under
+    ``table/updates`` (idempotent per batch) and republishes ``table/current`` with the latest totals per date and a
     ``closed`` flag, set once rows ten days later have been seen.
     """
     updates_path = f"{table.rstrip('/')}/updates"
     current_path = f"{table.rstrip('/')}/current"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates_path, batch_id)
-        spark = batch.sparkSession
-        latest = latest_per_key(read_log(spark, updates_path, batch_id), ["statement_date"])
+        latest = advance_snapshot(batch, updates_path, batch_id, ["statement_date"])
         newest = latest.agg(F.max("statement_date")).scalar()
         current = latest.select(
             "statement_date",

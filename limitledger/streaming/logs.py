@@ -1,13 +1,20 @@
-"""Idempotent per-batch logs for ``foreachBatch`` sinks.
+"""Idempotent per-batch logs and snapshots for ``foreachBatch`` sinks.
 
-Each micro-batch writes its rows as the partition ``batch_id = N`` of a Parquet log with
+Each micro-batch writes its rows as the partition ``batch_id = N`` of a Parquet table with
 dynamic partition overwrite.  A batch replayed after a failure rewrites its own partition
-instead of adding a second copy, so the log holds every batch exactly once; the current
-state of a key is its row from the highest batch.
+instead of adding a second copy, so the table holds every batch exactly once.
+
+A log keeps what each batch produced (alerts, for instance).  A snapshot keeps the whole
+keyed state after each batch: batch N reads only the state after batch N - 1 and replaces
+the keys it changed, so the work per batch follows the number of keys, not the number of
+batches so far.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +38,28 @@ def read_log(spark: SparkSession, log_path: str, up_to: int | None = None) -> Da
     return log if up_to is None else log.filter(F.col(BATCH) <= up_to)
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the highest batch (the key's current state)."""
-    values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows of one batch (without the batch column), or None when it wrote none."""
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+    except AnalysisException:
+        return None
+
+
+def advance_snapshot(changes: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Write and return the keyed state after batch ``batch_id``.
+
+    ``changes`` holds the new rows of the keys the batch touched (an update-mode aggregation
+    emits exactly these).  The state after the previous batch, minus those keys (matched
+    null-safely), plus ``changes`` becomes partition ``batch_id`` of the snapshot at ``path``.
+    A replayed batch reads the same previous state and rewrites the same partition.
+    """
+    spark = changes.sparkSession
+    previous = read_batch(spark, path, batch_id - 1) if batch_id > 0 else None
+    state = changes
+    if previous is not None:
+        touched = changes.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
+        match = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(touched[f"_touched_{k}"]) for k in keys])
+        state = previous.join(touched, match, "left_anti").unionByName(changes)
+    write_batch(state, path, batch_id)
+    return read_batch(spark, path, batch_id) or changes.limit(0)
