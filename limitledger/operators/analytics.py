@@ -3,17 +3,19 @@ breakdowns by branch, product, currency and ageing bucket."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limitledger.functions import (
     add_skip_nulls,
+    classify_product,
     coerce_amount,
     convert_currency,
     extract_product_code,
     classify_code,
     known_code,
     normalize_customer_key,
+    parse_ymd_date,
     sum_or_zero,
     to_money,
 )
@@ -246,3 +248,58 @@ def overdue_ageing(overdue: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return rows.groupBy("customer_id", "bucket").agg(
         F.count(F.lit(1)).alias("rows"), to_money(sum_or_zero(F.col("amount"))).alias("amount")
     )
+
+
+def _month_of(date: Column) -> Column:
+    """``YYYYMM`` of a date, 'none' when there is no date."""
+    return F.coalesce(F.date_format(date, "yyyyMM"), F.lit("none"))
+
+
+def _run_off(rows: DataFrame, month: str, count: str, amount: str) -> DataFrame:
+    return rows.groupBy(month, "class").agg(
+        F.count(F.lit(1)).alias(count),
+        to_money(sum_or_zero(F.col("amount"))).alias(amount),
+        (F.count(F.lit(1)) - F.count("amount")).alias("unreadable"),
+    )
+
+
+def guarantee_expiry_ladder(guarantees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Remaining guarantee value by expiry month and class: when contingent exposure runs off.
+
+    Classes and values follow the report's guarantee rules (unknown product codes are
+    revolving, values are taken as already in dong).  An expiry that is not a real
+    ``YYYYMMDD`` date falls in month 'none'; unreadable values are counted, not summed."""
+    rows = guarantees.select(
+        _month_of(parse_ymd_date(F.col("expiry_date"))).alias("expiry_month"),
+        classify_product(F.col("limit_reference"), GUARANTEE, rules).alias("class"),
+        coerce_amount(F.col("giatri_con_lai_quydoi")).alias("amount"),
+    )
+    return _run_off(rows, "expiry_month", "guarantees", "remaining")
+
+
+def loan_maturity_ladder(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Loan balances by maturity month and class ('other' included): when funded exposure
+    runs off.
+
+    Loans are de-duplicated on the report's six identifying columns; rows equal on those but
+    for the maturity date count once, at the latest real date among them.  The
+    de-duplication is a partially aggregated group-by, so repeated copies collapse before
+    the shuffle."""
+    identifying = loans.select(
+        "txn_date",
+        normalize_customer_key(F.col("customer")).alias("customer_id"),
+        "co_code",
+        "limit_refference",
+        "ld_id",
+        coerce_amount(F.col("amount_lcy")).alias("amount"),
+        parse_ymd_date(F.col("maturity_date")).alias("maturity"),
+    )
+    distinct = identifying.groupBy("txn_date", "customer_id", "co_code", "limit_refference", "ld_id", "amount").agg(
+        F.max("maturity").alias("maturity")
+    )
+    rows = distinct.select(
+        _month_of(F.col("maturity")).alias("maturity_month"),
+        classify_product(F.col("limit_refference"), LOAN, rules).alias("class"),
+        "amount",
+    )
+    return _run_off(rows, "maturity_month", "loans", "balance")

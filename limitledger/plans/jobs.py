@@ -235,6 +235,14 @@ def overdue_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.overdue_ageing(_x(spark, data_dir).overdue)
 
 
+def guarantee_expiry_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.guarantee_expiry_ladder(_x(spark, data_dir).guarantees)
+
+
+def loan_maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.loan_maturity_ladder(_x(spark, data_dir).loans)
+
+
 # Reading rules and delivery checks.
 
 def parse_statement_date(spark: SparkSession, data_dir: str) -> DataFrame:

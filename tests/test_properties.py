@@ -73,3 +73,16 @@ def test_audit_lists_all_but_one_of_identical_chosen_lines(spark):
     assert sorted((r["limit_id"], r["reason"]) for r in audit) == sorted(
         [(line[0], "older_version")] * 3 + [(older[0], "older_version")]
     )
+
+
+def test_run_off_ladders_add_up_to_their_books(spark, odd_dir):
+    from limitledger.operators.analytics import guarantee_expiry_ladder, loan_maturity_ladder
+    from limitledger.operators.balances import distinct_loans, guarantee_rows
+
+    x = Extracts(spark, odd_dir)
+    loans = loan_maturity_ladder(x.loans).agg(F.sum("loans"), F.sum("balance")).first()
+    book = distinct_loans(x.loans).agg(F.count(F.lit(1)), F.sum("amount")).first()
+    assert tuple(loans) == tuple(book)
+    guarantees = guarantee_expiry_ladder(x.guarantees).agg(F.sum("guarantees"), F.sum("remaining"), F.sum("unreadable")).first()
+    rows = guarantee_rows(x.guarantees).agg(F.count(F.lit(1)), F.sum("amount"), F.count(F.lit(1)) - F.count("amount")).first()
+    assert tuple(guarantees) == tuple(rows)
