@@ -47,8 +47,10 @@ def limit_utilisation(report: DataFrame) -> DataFrame:
     )
 
 
-def over_limit_customers(report: DataFrame) -> DataFrame:
-    """Customers whose funded balance of a class exceeds the limit granted for that class."""
+def over_limit_customers(report: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Customers whose funded balance of a class exceeds the limit granted for that class.
+
+    ``keep`` names further report columns to carry, such as a snapshot date."""
     pairs = [(REVOLVING, "revolving_limit", "funded_revolving"), (NON_REVOLVING, "non_revolving_limit", "funded_non_revolving")]
     # One row per customer and class from a single pass over the report.
     classes = F.array(
@@ -61,7 +63,7 @@ def over_limit_customers(report: DataFrame) -> DataFrame:
             for cls, limit_col, funded_col in pairs
         ]
     )
-    stacked = report.select("customer_id", F.inline(classes))
+    stacked = report.select(*keep, "customer_id", F.inline(classes))
     breaches = stacked.filter(F.col("funded") > F.col("limit_amount"))
     return breaches.withColumn("excess", to_money(F.col("funded") - F.col("limit_amount")))
 
@@ -303,3 +305,60 @@ def loan_maturity_ladder(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         "amount",
     )
     return _run_off(rows, "maturity_month", "loans", "balance")
+
+
+def _exposure(frame_columns=REPORT_BALANCE_COLUMNS) -> Column:
+    return to_money(sum(F.coalesce(F.col(c), F.lit(0)) for c in frame_columns))
+
+
+def customer_exposure_history(history: DataFrame) -> DataFrame:
+    """Per customer and snapshot date: total limit, funded, contingent (guarantees and
+    letters of credit) and total exposure, with the change since the customer's previous
+    snapshot (null on a customer's first snapshot).
+
+    ``history`` holds report rows with a ``snapshot_date``, one per customer and date.  The
+    window runs per customer over its snapshots, so a group is as large as the number of
+    closes kept, whatever the size of the book."""
+    funded = ("funded_non_revolving", "funded_revolving")
+    contingent = ("guarantee_non_revolving", "guarantee_revolving", "lc_non_revolving", "lc_revolving")
+    rows = history.select(
+        "customer_id",
+        "snapshot_date",
+        "total_limit",
+        _exposure(funded).alias("funded"),
+        _exposure(contingent).alias("contingent"),
+        _exposure().alias("exposure"),
+    )
+    previous = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    return rows.select(
+        "*",
+        F.lag("snapshot_date").over(previous).alias("previous_date"),
+        to_money(F.col("exposure") - F.lag("exposure").over(previous)).alias("exposure_change"),
+        to_money(F.col("total_limit") - F.lag("total_limit").over(previous)).alias("limit_change"),
+    )
+
+
+def limit_breach_history(history: DataFrame) -> DataFrame:
+    """Per snapshot date, the customers over limit in a class, with the first date of the
+    current run of closes over limit and the number of closes in that run.
+
+    Runs count closes, not calendar days: the dates of the history are numbered once (a
+    table with one row per close, broadcast), and a breach continues a run when the
+    customer was over in the same class at the previous close."""
+    breaches = over_limit_customers(history, keep=("snapshot_date",))
+    closes = history.select("snapshot_date").distinct()
+    numbered = closes.withColumn("close_number", F.row_number().over(Window.orderBy("snapshot_date")))
+    dated = breaches.join(F.broadcast(numbered), "snapshot_date")
+    by_class = Window.partitionBy("customer_id", "class").orderBy("close_number")
+    runs = dated.withColumn("_run", F.col("close_number") - F.row_number().over(by_class))
+    in_run = Window.partitionBy("customer_id", "class", "_run").orderBy("close_number")
+    return runs.select(
+        "snapshot_date",
+        "customer_id",
+        "class",
+        "limit_amount",
+        "funded",
+        "excess",
+        F.first("snapshot_date").over(in_run).alias("over_since"),
+        F.row_number().over(in_run).alias("closes_over"),
+    )
