@@ -3,7 +3,7 @@ validation, which rows repeat or arrive late, and a per-column profile of every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limitledger.functions import (
@@ -154,14 +154,15 @@ def late_row_report(extracts: dict[str, DataFrame]) -> DataFrame:
         ]
     ).filter(F.col("statement_date").isNotNull())
     per_date = rows.groupBy("table_name", "contract", "statement_date").agg(F.count(F.lit(1)).alias("rows"))
-    latest = rows.groupBy("table_name").agg(F.max("statement_date").alias("latest_date"))
+    # At most one row per dated extract, so it is broadcast.
+    latest = per_date.groupBy("table_name").agg(F.max("statement_date").alias("latest_date"))
     dated = per_date.join(F.broadcast(latest), "table_name")
-    per_contract = dated.groupBy("table_name", "contract").agg(
-        F.max((F.col("statement_date") == F.col("latest_date")).cast("int")).alias("in_latest")
-    )
-    earlier = dated.filter(F.col("statement_date") < F.col("latest_date")).join(
-        per_contract, ["table_name", "contract"]
+    # One row per statement date of a contract: the window's groups are bounded by the calendar.
+    contract = Window.partitionBy("table_name", "contract")
+    marked = dated.withColumn(
+        "in_latest", F.max((F.col("statement_date") == F.col("latest_date")).cast("int")).over(contract)
     )
+    earlier = marked.filter(F.col("statement_date") < F.col("latest_date"))
     return earlier.groupBy("table_name", "statement_date").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("contracts"),
