@@ -32,8 +32,10 @@ def build_session(app_name: str = "limitledger", master: str | None = None, conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage.  Only when it is unset (a local
-    session, as in tests) a fresh local folder is taken and set as the checkpoint folder.
+    On a cluster this setting must point at shared storage; a cluster session without it
+    is refused, since a folder on one machine is not visible to the executors.  Only a
+    local session (``local`` master, as in tests) without the setting takes a fresh local
+    folder and sets it as the checkpoint folder.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -41,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="limitledger-"))
     return sc.getCheckpointDir()
 
