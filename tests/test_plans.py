@@ -47,3 +47,13 @@ def test_small_scans_are_spread_by_contract_number(spark, small_dir):
     plan = _plan(jobs.exposure_report(spark, small_dir))
     assert "hashpartitioning(limit_id" in plan and "hashpartitioning(ld_id" in plan
     assert plan.count("ENSURE_REQUIREMENTS") <= 4
+
+
+def test_superseded_versions_rank_only_the_top_of_each_group(spark, small_dir):
+    """The audit picks each group's version with a partial top-1 before the shuffle and
+    finds the other lines by a join, so no window holds a whole group."""
+    import re
+
+    plan = _plan(jobs.dropped_limit_audit(spark, small_dir))
+    assert len(re.findall(r"\bWindow \[", plan)) == 1
+    assert plan.count("WindowGroupLimit") == 2
