@@ -3,19 +3,24 @@
 Steps, each safe to rerun for the same statement date:
 
 1. check every file's header for its required columns, failing before any write;
-2. scan the files as text and write the rows failing validation to the quarantine;
-3. publish the limit summary as the snapshot of the statement date;
-4. build the exposure report from the published summary and publish it for the same date.
-
-Publishing replaces only that date's partition and happens at job commit, so a rerun or a
-run restarted after a stop leaves one clean snapshot and other dates untouched.  The report
-reads the summary back from its published table, which also cuts the lineage between the
-two jobs.
+2. scan the files as text; compute the quarantine of rows failing validation, the limit
+   summary and, from the written summary, the exposure report, each written as a working
+   table of this run under the session's checkpoint folder;
+3. publish the three tables: each replaces its partition of the statement date at job
+   commit, with every row stamped with the run;
+4. commit: the marker table ``_published`` gets, for that date, one row naming the run.
+
+Readers (``published``, ``read_published``) take each date from the run its marker names,
+so the three tables of one close become visible together, in one partition swap of the
+marker.  A run that stops before its commit is invisible; until its rerun commits, a date it
+had begun to replace shows no rows rather than a mix of two runs.  Other dates are never
+touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +30,14 @@ from limitledger.operators.limits import SUMMARY_COLUMNS, customer_limit_summary
 from limitledger.operators.report import REPORT_COLUMNS, limit_exposure_report
 from limitledger.sources.delimited import normalize_columns, read_header, require_columns, scan_statement
 from limitledger.sources.extracts import EXTRACTS
+from limitledger.session import run_folder
 from limitledger.sources.sinks import publish_snapshot, read_snapshots
 
 SUMMARY_TABLE = "limit_summary"
 REPORT_TABLE = "exposure_report"
 QUARANTINE_TABLE = "quarantine"
+MARKER_TABLE = "_published"
+RUN = "close_run"
 
 
 def check_statement_files(spark: SparkSession, files: dict[str, str], delimiter: str = "$") -> None:
@@ -67,26 +75,47 @@ def daily_exposure_close(
     check_statement_files(spark, files, delimiter)
     statements = scan_statements(spark, files, delimiter)
     root = warehouse.rstrip("/")
+    run = uuid.uuid4().hex
+    staging = run_folder(spark, f"close-{snapshot_date.isoformat()}")
+
+    def stage(rows: DataFrame, table: str) -> DataFrame:
+        rows.write.parquet(f"{staging}/{table}")
+        return spark.read.parquet(f"{staging}/{table}")
+
+    stage(statement_quarantine(statements), QUARANTINE_TABLE)
+    summary = stage(customer_limit_summary(statements["limit_extract"]), SUMMARY_TABLE)
+    stage(
+        limit_exposure_report(
+            summary,
+            statements["loan_extract"],
+            statements["overdraft_extract"],
+            statements["overdue_extract"],
+            statements["card_extract"],
+            statements["guarantee_extract"],
+            statements["lc_extract"],
+        ),
+        REPORT_TABLE,
+    )
+    for table in (QUARANTINE_TABLE, SUMMARY_TABLE, REPORT_TABLE):
+        staged = spark.read.parquet(f"{staging}/{table}").withColumn(RUN, F.lit(run))
+        publish_snapshot(staged, f"{root}/{table}", snapshot_date)
+    marker = spark.range(1).select(F.lit(run).alias(RUN))
+    publish_snapshot(marker, f"{root}/{MARKER_TABLE}", snapshot_date)
+    return published(spark, warehouse, REPORT_TABLE, snapshot_date, list(REPORT_COLUMNS))
 
-    publish_snapshot(statement_quarantine(statements), f"{root}/{QUARANTINE_TABLE}", snapshot_date)
 
-    publish_snapshot(customer_limit_summary(statements["limit_extract"]), f"{root}/{SUMMARY_TABLE}", snapshot_date)
-    summary = published(spark, warehouse, SUMMARY_TABLE, snapshot_date, list(SUMMARY_COLUMNS)).drop("snapshot_date")
+def read_published(spark: SparkSession, warehouse: str, table: str, columns: list[str]) -> DataFrame:
+    """Every date of a published table, each from the run its close committed.
 
-    report = limit_exposure_report(
-        summary,
-        statements["loan_extract"],
-        statements["overdraft_extract"],
-        statements["overdue_extract"],
-        statements["card_extract"],
-        statements["guarantee_extract"],
-        statements["lc_extract"],
-    )
-    publish_snapshot(report, f"{root}/{REPORT_TABLE}", snapshot_date)
-    return published(spark, warehouse, REPORT_TABLE, snapshot_date, list(REPORT_COLUMNS))
+    The marker holds one row per close date, so it is broadcast."""
+    root = warehouse.rstrip("/")
+    rows = read_snapshots(spark, f"{root}/{table}", columns + [RUN, "snapshot_date"])
+    marker = read_snapshots(spark, f"{root}/{MARKER_TABLE}", [RUN, "snapshot_date"])
+    committed = rows.join(F.broadcast(marker), ["snapshot_date", RUN], "left_semi")
+    return committed.select(*columns, "snapshot_date")
 
 
 def published(spark: SparkSession, warehouse: str, table: str, snapshot_date: dt.date, columns: list[str]) -> DataFrame:
-    """One date of a published snapshot table (partition-pruned read)."""
-    rows = read_snapshots(spark, f"{warehouse.rstrip('/')}/{table}", columns + ["snapshot_date"])
+    """One committed date of a published table (partition-pruned read)."""
+    rows = read_published(spark, warehouse, table, columns)
     return rows.filter(F.col("snapshot_date") == F.lit(snapshot_date))

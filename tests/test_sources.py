@@ -92,6 +92,27 @@ def test_daily_close_publishes_one_clean_snapshot_on_rerun(spark, folder):
     assert spark.read.parquet(f"{warehouse}/exposure_report").count() == len(REPORT)
 
 
+def test_a_stopped_close_shows_none_of_its_rows_until_the_rerun(spark, folder):
+    from pyspark.sql import functions as F
+
+    from limitledger.operators.report import REPORT_COLUMNS
+    from limitledger.plans.close import RUN
+    from limitledger.sources.sinks import publish_snapshot
+
+    files = _golden_files(folder)
+    day = dt.date(2026, 4, 29)
+    warehouse = f"{folder}/warehouse"
+    daily_exposure_close(spark, files, day, warehouse)
+    committed = published(spark, warehouse, "exposure_report", day, list(REPORT_COLUMNS)).collect()
+    # A rerun that replaced the report partition and stopped before its commit.
+    stopped = spark.read.parquet(f"{warehouse}/exposure_report").drop("snapshot_date").withColumn(RUN, F.lit("stopped"))
+    publish_snapshot(spark.createDataFrame(stopped.collect(), stopped.schema), f"{warehouse}/exposure_report", day)
+    assert published(spark, warehouse, "exposure_report", day, list(REPORT_COLUMNS)).count() == 0
+    assert published(spark, warehouse, "limit_summary", day, list(SUMMARY_COLUMNS)).count() == len(SUMMARY)
+    rerun = daily_exposure_close(spark, files, day, warehouse).collect()
+    assert sorted(rerun, key=repr) == sorted(committed, key=repr)
+
+
 def test_daily_close_fails_naming_a_missing_column(spark, folder):
     files = _golden_files(folder)
     files["card_extract"] = _write(folder, "cards.txt", CARDS.replace("CURRENT_BAL", "BALANCE") + "\n")
