@@ -30,6 +30,7 @@ from limitledger.operators.balances import (
     keep_reportable,
     source_part,
 )
+from limitledger.operators.limits import pick_latest, version_candidates
 from limitledger.operators.report import REPORT_BALANCE_COLUMNS
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, OTHER, REVOLVING, Rules
 
@@ -362,3 +363,28 @@ def limit_breach_history(history: DataFrame) -> DataFrame:
         F.first("snapshot_date").over(in_run).alias("over_since"),
         F.row_number().over(in_run).alias("closes_over"),
     )
+
+
+def limits_due_for_renewal(limits: DataFrame, utilisation: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Customers whose current limits expire within 90 days of their statement date: the
+    amounts expiring within 30 and within 90 days, how many lines, the first expiry, and the
+    customer's total limit and exposure, so renewals can be started before limits lapse.
+
+    Current limits are the versions the summary counts; an expiry that is not a real date
+    (``null`` text never expires) is never due.  Both sides of the final join hold one row
+    per customer, matched null-safely."""
+    chosen = pick_latest(version_candidates(limits, rules))
+    expiry = parse_ymd_date(F.col("expiry_date"))
+    days_left = F.datediff(expiry, parse_ymd_date(F.col("statement_ymd")))
+    due = chosen.select("customer_id", "amount", expiry.alias("expiry"), days_left.alias("days_left")).filter(
+        F.col("days_left").between(0, 90)
+    )
+    per_customer = due.groupBy("customer_id").agg(
+        to_money(sum_or_zero(F.when(F.col("days_left") <= 30, F.col("amount")))).alias("due_30"),
+        to_money(F.sum("amount")).alias("due_90"),
+        F.count(F.lit(1)).alias("lines_due"),
+        F.min("expiry").alias("first_expiry"),
+    )
+    exposure = utilisation.select(F.col("customer_id").alias("_customer"), "total_limit", "exposure")
+    joined = per_customer.join(exposure, per_customer["customer_id"].eqNullSafe(exposure["_customer"]), "left")
+    return joined.drop("_customer")

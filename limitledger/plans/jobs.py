@@ -243,6 +243,10 @@ def loan_maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.loan_maturity_ladder(_x(spark, data_dir).loans)
 
 
+def limits_due_for_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.limits_due_for_renewal(_x(spark, data_dir).limits, limit_utilisation(spark, data_dir))
+
+
 # Reading rules and delivery checks.
 
 def parse_statement_date(spark: SparkSession, data_dir: str) -> DataFrame:
