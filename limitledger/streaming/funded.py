@@ -10,7 +10,6 @@ add up skipping nulls, placeholder customers are dropped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,7 @@ from limitledger.operators.balances import (
     overdue_rows,
 )
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, REVOLVING, Rules
-from limitledger.streaming.logs import advance_snapshot, read_log, write_batch
+from limitledger.streaming.logs import advance_snapshot, read_batch, read_log, write_batch
 from limitledger.streaming.sources import distinct_loan_stream
 
 GROUP_KEYS = ["customer_id", "class", "source"]
@@ -114,13 +113,16 @@ def start_limit_breaches(rows: DataFrame, summary_table: str, table: str, checkp
     """Alert on customers whose funded balance of a class exceeds its limit.
 
     ``summary_table`` is the limit summary written once before the stream starts.  Each
-    micro-batch republishes ``table/current`` (the breaches as of now) and logs under
-    ``table/alerts`` the breaches seen for the first time in that batch; a replayed batch
-    rewrites its own alerts, so no alert is lost or repeated.
+    micro-batch republishes ``table/current`` (the breaches as of now), logs under
+    ``table/alerts`` the breaches seen for the first time in that batch and keeps the set of
+    customers and classes alerted so far as a per-batch snapshot under ``table/alerted``, so
+    a batch reads only the previous batch's set.  A replayed batch rewrites its own alerts
+    and snapshot, so no alert is lost or repeated.
     """
     groups_path = f"{table.rstrip('/')}/groups"
     current_path = f"{table.rstrip('/')}/current"
     alerts_path = f"{table.rstrip('/')}/alerts"
+    alerted_path = f"{table.rstrip('/')}/alerted"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -128,15 +130,15 @@ def start_limit_breaches(rows: DataFrame, summary_table: str, table: str, checkp
         summary = spark.read.parquet(summary_table)
         breaches(summary, funded).write.mode("overwrite").parquet(current_path)
         current = spark.read.parquet(current_path)
-        try:
-            earlier = read_log(spark, alerts_path).filter(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            earlier = None
+        earlier = read_batch(spark, alerted_path, batch_id - 1) if batch_id > 0 else None
         if earlier is not None:
             seen = earlier.select(F.col("customer_id").alias("_customer"), F.col("class").alias("_class"))
             match = current["customer_id"].eqNullSafe(seen["_customer"]) & (current["class"] == seen["_class"])
             current = current.join(seen, match, "left_anti")
         write_batch(current, alerts_path, batch_id)
+        keys = ["customer_id", "class"]
+        new_alerts = read_batch(spark, alerts_path, batch_id)
+        advance_snapshot((current.limit(0) if new_alerts is None else new_alerts).select(*keys), alerted_path, batch_id, keys)
 
     return (
         funded_group_totals(rows)
