@@ -10,8 +10,10 @@ from limitledger.llm.compression import with_compression_verdict
 from limitledger.llm.cross_entropy import count_models, loss_differences
 from limitledger.llm.language import train_language_model, with_language
 from limitledger.llm.near_duplicates import near_duplicates
+from limitledger.llm.nearest import nearest_vectors, usable_vectors
 from limitledger.llm.packing import pack_pieces, token_pieces
 from limitledger.llm.personal_data import candidate_spans, estimate_reliability, find_personal_data, personal_data_report
+from limitledger.llm.repeats import without_repeats
 from limitledger.llm.secret_scan import find_secrets, labelled_samples, likelihood_ratios, secret_report
 from limitledger.llm.storage import stored
 
@@ -70,3 +72,15 @@ def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
     docs = _table(spark, folder, "documents").select("doc_id", "text").join(good.distinct(), "doc_id", "left")
     return loss_differences(docs, count_models(docs))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = stored(usable_vectors(_table(spark, folder, "embeddings")))
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages from earlier ones."""
+    cut = without_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
