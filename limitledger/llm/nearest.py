@@ -79,7 +79,7 @@ def _scan(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rotation: n
             yield own[q], ids[left[i]], score[i]
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe_share: float = 0.25, least_probes: int = 8) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe_share: float = 0.75, least_probes: int = 8) -> DataFrame:
     """The ``k`` nearest vectors of each query by Euclidean distance: ``query_id, rank, vec_id, score``.
 
     Both tables come from ``usable_vectors``; ids are unique.  A query never finds the vector
