@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(24, 4)
 
 # Optional sign, digits, optionally a point and digits, with surrounding spaces.
-_PLAIN_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+_PLAIN_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def coerce_amount(raw: Column) -> Column:

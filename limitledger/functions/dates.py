@@ -25,4 +25,4 @@ def statement_ymd(raw: Column) -> Column:
 
 def parse_ymd_date(raw: Column) -> Column:
     """``YYYYMMDD`` text as a date when it is exactly eight digits forming a real date."""
-    return F.when(raw.rlike(r"^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
+    return F.when(raw.rlike(r"^[0-9]{8}\z"), F.try_to_date(raw, "yyyyMMdd"))

@@ -10,4 +10,4 @@ def normalize_customer_key(raw: Column) -> Column:
     """Text key on which every extract meets: all-digit keys lose leading zeros (keeping the
     last digit); any other text, the word ``null`` included, is kept exactly as given."""
     stripped = F.ltrim(raw, F.lit("0"))
-    return F.when(raw.rlike(r"^[0-9]+$"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(raw)
+    return F.when(raw.rlike(r"^[0-9]+\z"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(raw)

@@ -234,7 +234,7 @@ def overdue_ageing(overdue: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """Overdue overdraft amounts per customer and days-overdue bucket."""
     days_text = F.col("overdue_days")
     days = days_text.try_cast("long")
-    digits = days_text.rlike(r"^[0-9]+$")
+    digits = days_text.rlike(r"^[0-9]+\z")
     bucket = (
         F.when(~F.coalesce(digits, F.lit(False)), F.lit("unknown"))
         .when(days.isNull(), F.lit("over_360"))

@@ -430,7 +430,7 @@ def limit_expiry_ladder(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     """Current granted limits by branch and expiry month (``YYYYMM``, or 'none')."""
     chosen = pick_latest(version_candidates(limits, rules))
     expiry = F.col("expiry_date")
-    month = F.when(expiry.rlike(r"^[0-9]{8}$"), F.substring(expiry, 1, 6)).otherwise(F.lit("none"))
+    month = F.when(expiry.rlike(r"^[0-9]{8}\z"), F.substring(expiry, 1, 6)).otherwise(F.lit("none"))
     return chosen.groupBy("branch", month.alias("expiry_month")).agg(
         F.count(F.lit(1)).alias("limits"), to_money(F.sum("amount")).alias("amount")
     )

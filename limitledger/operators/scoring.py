@@ -70,9 +70,8 @@ def risk_features(summary: DataFrame, loans, overdrafts, overdue, cards, guarant
     exposure = sum(F.col(n) for n in _BALANCE_FEATURES)
     numeric = {c: _signed_log(F.col(c).cast("double")) for c in _LIMIT_FEATURES + list(_BALANCE_FEATURES)}
     numeric["funded_rows"] = F.log1p(F.col("funded_rows").cast("double"))
-    numeric["utilisation"] = F.when(
-        F.col("total_limit") > 0, F.least(exposure.cast("double") / F.col("total_limit").cast("double"), F.lit(10.0))
-    ).otherwise(F.lit(0.0))
+    ratio = exposure.cast("double") / F.col("total_limit").cast("double")
+    numeric["utilisation"] = F.when(F.col("total_limit") > 0, _signed_log(ratio)).otherwise(F.lit(0.0))
     return grouped.select(
         "customer_id",
         F.coalesce(F.col("overdue"), F.lit(0)).cast("int").alias("overdue"),

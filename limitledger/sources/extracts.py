@@ -89,21 +89,6 @@ def extract_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a scan that has fewer partitions than the cluster has cores.
-
-    A delivery stored as one small file (one Parquet row group) is read by a single task,
-    and the text parsing that follows is CPU-bound per row.  Rows are spread by the
-    extract's contract number, so column pruning still reaches the scan.  Large inputs
-    already have more splits than cores and are returned unchanged: no extra shuffle at
-    scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.col(key))
-
-
 def extract_schema(name: str) -> StructType:
     """All columns of an extract as nullable text, in delivery order."""
     return StructType([StructField(c, StringType(), True) for c in EXTRACTS[name].columns])
@@ -114,8 +99,7 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     The declared text schema is given to the reader, so no job is spent inferring it; a
     column missing from the files reads as null."""
-    table = spark.read.schema(extract_schema(name)).parquet(extract_path(data_dir, name))
-    return spread_small_input(table, EXTRACTS[name].contract)
+    return spark.read.schema(extract_schema(name)).parquet(extract_path(data_dir, name))
 
 
 class Extracts:

@@ -104,7 +104,7 @@ def _typed(kind: str, raw: Column) -> Column:
     if kind == KEY:
         return normalize_customer_key(raw)
     if kind == INT:
-        return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("int"))
+        return F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("int"))
     return raw
 
 

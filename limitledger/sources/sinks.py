@@ -30,7 +30,9 @@ def plain_text(df: DataFrame) -> DataFrame:
 def sink_report(df: DataFrame, path: str, delimiter: str = ",") -> None:
     """Write ``df`` to the folder ``path`` as delimited text with one header row, replacing
     whatever the folder held.  Nulls become empty fields."""
-    plain_text(df).write.mode("overwrite").options(header=True, sep=delimiter, quote='"', escape='"').csv(path)
+    plain_text(df).write.mode("overwrite").options(
+        header=True, sep=delimiter, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:

@@ -26,14 +26,14 @@ from limitledger.operators.balances import (
 )
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, REVOLVING, Rules
 from limitledger.streaming.logs import advance_snapshot, read_batch, read_log, write_batch
-from limitledger.streaming.sources import distinct_loan_stream
+from limitledger.streaming.sources import every_distinct_loan
 
 GROUP_KEYS = ["customer_id", "class", "source"]
 
 
 def funded_row_stream(loans, overdrafts, overdue, cards, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Balance rows of the four funded streams in one shape; loans once per distinct row."""
-    loan_part = distinct_loan_stream(loans).select(
+    loan_part = every_distinct_loan(loans).select(
         F.lit(LOAN).alias("source"),
         "customer_id",
         classify_product(F.col("limit_refference"), LOAN, rules).alias("class"),
@@ -138,7 +138,7 @@ def start_limit_breaches(rows: DataFrame, summary_table: str, table: str, checkp
         write_batch(current, alerts_path, batch_id)
         keys = ["customer_id", "class"]
         new_alerts = read_batch(spark, alerts_path, batch_id)
-        advance_snapshot((current.limit(0) if new_alerts is None else new_alerts).select(*keys), alerted_path, batch_id, keys)
+        advance_snapshot(new_alerts.select(*keys), alerted_path, batch_id, keys)
 
     return (
         funded_group_totals(rows)

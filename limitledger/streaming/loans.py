@@ -48,12 +48,12 @@ def loan_date_updates(loans: DataFrame) -> DataFrame:
     ).unionByName(
         contracts.select("statement_time", F.lit(0).alias("row"), F.lit(1).alias("contract"), F.lit(None).cast("decimal(24,4)").alias("amount"))
     )
-    return marks.groupBy(F.window("statement_time", "1 day").alias("day")).agg(
+    return marks.groupBy("statement_time").agg(
         F.sum("row").cast("long").alias("rows"),
         F.sum("contract").cast("long").alias("contracts"),
         F.sum("amount").alias("amount"),
     ).select(
-        F.to_date(F.col("day.start")).alias("statement_date"), "rows", "contracts", "amount"
+        F.to_date("statement_time").alias("statement_date"), "rows", "contracts", "amount"
     )
 
 

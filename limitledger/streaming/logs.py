@@ -1,7 +1,6 @@
 """Idempotent per-batch logs and snapshots for ``foreachBatch`` sinks.
 
-Each micro-batch writes its rows as the partition ``batch_id = N`` of a Parquet table with
-dynamic partition overwrite.  A batch replayed after a failure rewrites its own partition
+Each micro-batch writes its rows as the partition ``batch_id = N`` of a Parquet table.  A batch replayed after a failure rewrites its own partition
 instead of adding a second copy, so the table holds every batch exactly once.
 
 A log keeps what each batch produced (alerts, for instance).  A snapshot keeps the whole
@@ -14,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +20,11 @@ BATCH = "batch_id"
 
 
 def write_batch(rows: DataFrame, log_path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of the log at ``log_path``."""
-    (
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(log_path)
-    )
+    """Write one micro-batch's rows as partition ``batch_id`` of the log at ``log_path``.
+
+    A batch without rows leaves an empty partition, so a lost one can be told from it.
+    """
+    rows.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def read_log(spark: SparkSession, log_path: str, up_to: int | None = None) -> DataFrame:
@@ -38,12 +33,9 @@ def read_log(spark: SparkSession, log_path: str, up_to: int | None = None) -> Da
     return log if up_to is None else log.filter(F.col(BATCH) <= up_to)
 
 
-def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The rows of one batch (without the batch column), or None when it wrote none."""
-    try:
-        return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
-    except AnalysisException:
-        return None
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows of one batch without the batch column; a missing batch is an error."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def advance_snapshot(changes: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
@@ -55,11 +47,15 @@ def advance_snapshot(changes: DataFrame, path: str, batch_id: int, keys: list[st
     A replayed batch reads the same previous state and rewrites the same partition.
     """
     spark = changes.sparkSession
-    previous = read_batch(spark, path, batch_id - 1) if batch_id > 0 else None
-    state = changes
-    if previous is not None:
-        touched = changes.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
-        match = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(touched[f"_touched_{k}"]) for k in keys])
-        state = previous.join(touched, match, "left_anti").unionByName(changes)
-    write_batch(state, path, batch_id)
-    return read_batch(spark, path, batch_id) or changes.limit(0)
+    changes = changes.persist()  # read twice below, computed by the stateful stages once
+    try:
+        state = changes
+        if batch_id > 0:
+            previous = read_batch(spark, path, batch_id - 1)
+            touched = changes.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
+            match = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(touched[f"_touched_{k}"]) for k in keys])
+            state = previous.join(touched, match, "left_anti").unionByName(changes)
+        write_batch(state, path, batch_id)
+    finally:
+        changes.unpersist()
+    return read_batch(spark, path, batch_id)

@@ -84,3 +84,9 @@ def test_header_names():
     assert normalize_column_names(["Số tài khoản", "đơn vị", "a", "A", "a_2"]) == ["so_tai_khoan", "don_vi", "a", "a_2", "a_2_2"]
     once = normalize_column_names(["x", "X", "x_2"])
     assert normalize_column_names(once) == once
+
+
+def test_text_ending_in_a_line_break_is_not_a_number_or_key(spark):
+    row = spark.createDataFrame([("100\n", "0012\n")], "amount string, customer string")
+    found = row.select(coerce_amount(F.col("amount")), normalize_customer_key(F.col("customer"))).first()
+    assert tuple(found) == (None, "0012\n")

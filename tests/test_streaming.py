@@ -3,7 +3,12 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from limitledger.sources.extracts import EXTRACTS, extract_schema
 from limitledger.streaming.logs import advance_snapshot
+from limitledger.streaming.sources import every_distinct_loan, stream_extract
 
 SCHEMA = "customer_id string, class string, total long"
 
@@ -29,3 +34,27 @@ def test_snapshot_replaces_changed_keys_and_replays_idempotently(spark):
     assert _state(advance_snapshot(second, path, 1, keys)) == expected
     third = spark.createDataFrame([], SCHEMA)
     assert _state(advance_snapshot(third, path, 2, keys)) == expected
+
+
+def test_missing_snapshot_is_an_error(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="limitledger-snap-"), "groups")
+    changes = spark.createDataFrame([("c1", "revolving", 1)], SCHEMA)
+    with pytest.raises(AnalysisException):
+        advance_snapshot(changes, path, 3, ["customer_id", "class"])
+
+
+def test_late_loans_survive_a_mistyped_future_date(spark):
+    folder = tempfile.mkdtemp(prefix="limitledger-loans-")
+    columns = EXTRACTS["loan_extract"].columns
+    query = None
+    for turn, date in enumerate(["04/29/2062", "03/29/2026"]):  # made-up loans
+        values = {"txn_date": date, "customer": f"100{turn}", "ld_id": f"LD{turn}", "amount_lcy": "100", "limit_refference": "7000.01"}
+        row = spark.createDataFrame([tuple(values.get(c) for c in columns)], extract_schema("loan_extract"))
+        row.write.mode("append").parquet(f"{folder}/in")
+        query = (
+            every_distinct_loan(stream_extract(spark, f"{folder}/in", "loan_extract"))
+            .writeStream.option("checkpointLocation", f"{folder}/state").trigger(availableNow=True)
+            .format("parquet").start(f"{folder}/out")
+        )
+        query.awaitTermination()
+    assert {r["customer_id"] for r in spark.read.parquet(f"{folder}/out").collect()} == {"1000", "1001"}
