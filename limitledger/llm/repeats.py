@@ -2,7 +2,7 @@
 
 Every position of a text starts a suffix.  Two documents share a passage of 50 bytes where two
 suffixes begin with the same 50 bytes.  Suffixes are dealt to tasks by the smallest hash of a
-12-byte string among those 50 bytes, so equal beginnings always meet and neighbours mostly
+10-byte string among those 50 bytes, so equal beginnings always meet and neighbours mostly
 travel together.  Each task sorts its suffixes by hashes that prefix sums of the text give for
 any range, and compares the bytes of those that it finds equal.
 """
@@ -13,13 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limitledger.llm import hashing
 
 LENGTH = 50
-ANCHOR = 12
+ANCHOR = 10
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,6 +67,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)  # half the size that the shuffle's own codec reaches
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, _, texts in hashing.text_slices(batch.column(1), 8 << 20):
@@ -80,16 +82,17 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     if count[a:b].max() > 32767:
                         packed[2] = columns[2].astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(shard[a])]), *[pa.array([p.tobytes()], pa.binary()) for p in packed]], ["shard", "ids", "starts", "counts", "body"]
+                        [pa.array([int(shard[a])]), *[pa.array([packer.compress(p.tobytes())], pa.binary()) for p in packed]], ["shard", "ids", "starts", "counts", "body"]
                     )
 
     def match(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns: list[list[np.ndarray]] = [[], [], [], []]
+        unpack = zstandard.ZstdDecompressor().decompress
         for part in parts:
             for row in part.to_pylist():
-                ids = np.frombuffer(row["ids"], np.int64)
-                kind = np.int16 if len(row["counts"]) == 2 * len(ids) else np.int64
-                values = ids, np.frombuffer(row["starts"], np.int32), np.frombuffer(row["counts"], kind), np.frombuffer(row["body"], np.uint8)
+                packed = [unpack(row[name]) for name in ("ids", "starts", "counts", "body")]
+                kind = np.int16 if 4 * len(packed[2]) == len(packed[0]) else np.int64
+                values = [np.frombuffer(part, t) for part, t in zip(packed, (np.int64, np.int32, kind, np.uint8))]
                 for column, value in zip(columns, values):
                     column.append(value)
         ids, starts, counts, body = [np.concatenate(c) for c in columns]
