@@ -93,6 +93,11 @@ def range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mix((prefixes[ends] - prefixes[starts]) * _powers_of(_INVERSE, len(prefixes))[starts])
 
 
+def fixed_hashes(prefixes: np.ndarray, length: int) -> np.ndarray:
+    """``range_hashes`` of every range of one length, from the first position on."""
+    return mix((prefixes[length:] - prefixes[:-length]) * _powers_of(_INVERSE, len(prefixes))[:-length])
+
+
 @dataclass
 class Words:
     """The words of a slice: byte ranges, and ``bounds`` so that text i has words bounds[i]:bounds[i + 1]."""

@@ -41,21 +41,71 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _suffix_runs(texts: hashing.Texts, shards: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring suffixes with one anchor: shard, text, first position and count."""
-    data = texts.data
-    if len(data) < LENGTH:
+    if len(texts.data) < LENGTH:
         return (np.zeros(0, np.int64),) * 4
-    at = np.arange(len(data) - ANCHOR + 1)
-    anchors = _window_minima(hashing.range_hashes(hashing.prefix_hashes(data), at, at + ANCHOR), LENGTH - ANCHOR + 1)
-    owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))[: len(anchors)]
-    whole = np.arange(len(anchors)) + LENGTH <= texts.offsets[owner + 1]
-    starts = np.flatnonzero(whole)
-    if not len(starts):
-        return (np.zeros(0, np.int64),) * 4
-    new = np.ones(len(starts), bool)
-    new[1:] = (np.diff(starts) > 1) | (anchors[starts[1:]] != anchors[starts[:-1]]) | (owner[starts[1:]] != owner[starts[:-1]])
+    anchors = _window_minima(hashing.fixed_hashes(hashing.prefix_hashes(texts.data), ANCHOR), LENGTH - ANCHOR + 1)
+    owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
+    whole = owner[: len(anchors)] == owner[LENGTH - 1 :]
+    goes_on = whole[1:] & whole[:-1] & (anchors[1:] == anchors[:-1]) & (owner[1 : len(anchors)] == owner[: len(anchors) - 1])
+    begin = np.flatnonzero(whole & ~np.append(False, goes_on))
+    last = np.flatnonzero(whole & ~np.append(goes_on, False))
+    return (hashing.mix(anchors[begin]) % np.uint64(shards)).astype(np.int64), owner[begin], begin, last - begin + 1
+
+
+def _crowded(keys: np.ndarray) -> np.ndarray:
+    """Marks every key that occurs more than once, and a few that do not."""
+    bits = len(keys).bit_length() + 2
+    slots = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    index = np.arange(len(keys))
+    holder = np.zeros(1 << bits, np.int64)
+    holder[slots] = index
+    crowded = np.zeros(1 << bits, bool)
+    crowded[slots[holder[slots] != index]] = True
+    return crowded[slots]
+
+
+def _same_bytes(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether the 50 bytes at ``left`` equal those at ``right``, for many pairs.
+
+    Pairs that step along one common passage share their comparisons.
+    """
+    new = np.ones(len(left), bool)
+    new[1:] = (np.diff(left) != 1) | (np.diff(right) != 1)
     first = np.flatnonzero(new)
-    begin = starts[first]
-    return (hashing.mix(anchors[begin]) % np.uint64(shards)).astype(np.int64), owner[begin], begin, np.diff(np.append(first, len(starts)))
+    counts = np.diff(np.append(first, len(left)))
+    sizes = counts + LENGTH - 1
+    differing = np.append(0, np.cumsum(data[_ranges(left[first], sizes)] != data[_ranges(right[first], sizes)]))
+    at = _ranges(np.cumsum(sizes) - sizes, counts)
+    return differing[at + LENGTH] == differing[at]
+
+
+def _shared_ranges(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, body: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ranges ``doc_id, start, end`` that a smaller document shares, among runs of suffixes.
+
+    Run i holds ``counts[i]`` suffixes of document ``ids[i]`` from byte ``starts[i]`` on; its
+    bytes follow those of the run before it in ``body``.
+    """
+    sizes = counts + LENGTH - 1
+    by_document = np.argsort(ids, kind="stable")
+    suffixes = _ranges((np.cumsum(sizes) - sizes)[by_document], counts[by_document])
+    keys = hashing.range_hashes(hashing.prefix_hashes(body), suffixes, suffixes + LENGTH)
+    order = np.flatnonzero(_crowded(keys))
+    order = order[np.argsort(keys[order])]
+    new = np.ones(len(order), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    first = np.flatnonzero(new)
+    earliest = np.minimum.reduceat(order, first) if len(order) else order
+    source = np.empty(len(keys), np.int64)
+    source[order] = np.repeat(earliest, np.diff(np.append(first, len(order))))
+    owner = np.repeat(ids[by_document], counts[by_document])
+    found = np.sort(order)
+    found = found[owner[found] > owner[source[found]]]
+    found = found[_same_bytes(body, suffixes[found], suffixes[source[found]])]
+    who, where = owner[found], _ranges(starts[by_document], counts[by_document])[found]
+    new = np.ones(len(found), bool)
+    new[1:] = (who[1:] != who[:-1]) | (np.diff(where) != 1)
+    first = np.flatnonzero(new)
+    return who[first], where[first], where[np.append(first[1:], len(found))[: len(first)] - 1] + LENGTH
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -76,46 +126,17 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 shard, owner, begin, count = shard[order], owner[order], begin[order], count[order]
                 edges = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else []
                 for a, b in zip(edges[:-1], edges[1:]):
-                    columns = [ids[first + owner[a:b]], begin[a:b] - texts.offsets[owner[a:b]], count[a:b]]
-                    body = texts.data[_ranges(begin[a:b], count[a:b] + LENGTH - 1)]
-                    packed = [columns[0].astype(np.int64), columns[1].astype(np.int32), columns[2].astype(np.int16), body]
-                    if count[a:b].max() > 32767:
-                        packed[2] = columns[2].astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(shard[a])]), *[pa.array([packer.compress(p.tobytes())], pa.binary()) for p in packed]], ["shard", "ids", "starts", "counts", "body"]
-                    )
+                    columns = [ids[first + owner[a:b]].astype(np.int64), (begin[a:b] - texts.offsets[owner[a:b]]).astype(np.int64)]
+                    columns += [count[a:b].astype(np.int64), texts.data[_ranges(begin[a:b], count[a:b] + LENGTH - 1)]]
+                    packed = [pa.array([packer.compress(c.tobytes())], pa.binary()) for c in columns]
+                    yield pa.RecordBatch.from_arrays([pa.array([int(shard[a])]), *packed], ["shard", "ids", "starts", "counts", "body"])
 
     def match(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: list[list[np.ndarray]] = [[], [], [], []]
         unpack = zstandard.ZstdDecompressor().decompress
-        for part in parts:
-            for row in part.to_pylist():
-                packed = [unpack(row[name]) for name in ("ids", "starts", "counts", "body")]
-                kind = np.int16 if 4 * len(packed[2]) == len(packed[0]) else np.int64
-                values = [np.frombuffer(part, t) for part, t in zip(packed, (np.int64, np.int32, kind, np.uint8))]
-                for column, value in zip(columns, values):
-                    column.append(value)
-        ids, starts, counts, body = [np.concatenate(c) for c in columns]
-        counts = counts.astype(np.int64)
-        sizes = counts + LENGTH - 1
-        suffixes = _ranges(np.cumsum(sizes) - sizes, counts)
-        owner, place = np.repeat(ids, counts), _ranges(starts.astype(np.int64), counts)
-        keys = hashing.range_hashes(hashing.prefix_hashes(body), suffixes, suffixes + LENGTH)
-        order = np.lexsort((owner, keys))
-        new = np.ones(len(order), bool)
-        new[1:] = keys[order[1:]] != keys[order[:-1]]
-        earliest = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-        later = np.flatnonzero(owner[order] > owner[earliest])
-        found, source = order[later], earliest[later]
-        same = np.ones(len(found), bool)
-        for k in range(LENGTH):
-            same &= body[suffixes[found] + k] == body[suffixes[source] + k]
-        found = found[same]
-        found = found[np.lexsort((place[found], owner[found]))]
-        who, where = owner[found], place[found]
-        breaks = np.flatnonzero((np.diff(who, prepend=-1) != 0) | (np.diff(where, prepend=-9) != 1))
-        ends = np.append(breaks[1:], len(who)) - 1 if len(who) else breaks
-        yield pa.RecordBatch.from_arrays([pa.array(who[breaks]), pa.array(where[breaks]), pa.array(where[ends] + LENGTH)], ["doc_id", "start", "end"])
+        rows = [row for part in parts for row in part.to_pylist()]
+        kinds = {"ids": np.int64, "starts": np.int64, "counts": np.int64, "body": np.uint8}
+        runs = [np.concatenate([np.frombuffer(unpack(row[name]), kind) for row in rows]) for name, kind in kinds.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in _shared_ranges(*runs)], ["doc_id", "start", "end"])
 
     plain = docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit("")))
     dealt = plain.mapInArrow(deal, "shard long, ids binary, starts binary, counts binary, body binary")
@@ -131,11 +152,16 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     spans = repeated_spans(docs, doc_id, text).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(level=3)
+        return pa.array([packer.compress(text.as_py().encode()) for text in texts], pa.binary())
+
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
+        rows, unpack = [], zstandard.ZstdDecompressor().decompress
         for text, found in zip(texts, spans):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            data = np.frombuffer(unpack(text.as_py()), np.uint8)
             steps = np.zeros(len(data) + 1, np.int64)
             if found.is_valid:
                 values = found.values
@@ -146,5 +172,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             rows.append({"n_bytes": len(data), "n_removed": int(removed.sum()), "n_spans": runs, "kept": data[~removed].tobytes()})
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), compressed(F.coalesce(F.col(text), F.lit(""))).alias("text"))
     return plain.join(spans, "doc_id", "left").select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
