@@ -11,9 +11,18 @@ from limitledger.functions.amounts import MONEY
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, OTHER, REVOLVING, Rules
 
 
-def extract_product_code(reference: Column) -> Column:
+def extract_product_code(reference: Column, ref_format: str = "text") -> Column:
     """Four-character product code: characters 1-4 of a 7-character reference
-    (``CCCC.SS``), characters 3-6 of a 9-character one (``PPCCCC.SS``), else null."""
+    (``CCCC.SS``), characters 3-6 of a 9-character one (``PPCCCC.SS``), else null.
+
+    ``ref_format="numeric"`` reads references that went through a numeric column: leading
+    zeros and trailing zeros of the fraction do not count."""
+    if ref_format == "numeric":
+        shortened = F.regexp_replace(reference, r"^0+(?=[0-9])", "")
+        reference = F.regexp_replace(shortened, r"(\.[0-9]*?)0+\z", "$1")
+        reference = F.regexp_replace(reference, r"\.\z", "")
+    elif ref_format != "text":
+        raise ValueError(f"ref_format is 'text' or 'numeric', not {ref_format!r}")
     n = F.length(reference)
     return F.when(n == 7, F.substring(reference, 1, 4)).when(n == 9, F.substring(reference, 3, 4))
 

@@ -30,7 +30,7 @@ from limitledger.operators.balances import (
     keep_reportable,
     source_part,
 )
-from limitledger.operators.limits import pick_latest, version_candidates
+from limitledger.operators.limits import current_limits
 from limitledger.operators.report import REPORT_BALANCE_COLUMNS
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, OTHER, REVOLVING, Rules
 
@@ -373,7 +373,7 @@ def limits_due_for_renewal(limits: DataFrame, utilisation: DataFrame, rules: Rul
     Current limits are the versions the summary counts; an expiry that is not a real date
     (``null`` text never expires) is never due.  Both sides of the final join hold one row
     per customer, matched null-safely."""
-    chosen = pick_latest(version_candidates(limits, rules))
+    chosen = current_limits(limits, rules)
     expiry = parse_ymd_date(F.col("expiry_date"))
     days_left = F.datediff(expiry, parse_ymd_date(F.col("statement_ymd")))
     due = chosen.select("customer_id", "amount", expiry.alias("expiry"), days_left.alias("days_left")).filter(

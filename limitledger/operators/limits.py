@@ -227,18 +227,28 @@ def superseded_versions(candidates: DataFrame) -> DataFrame:
     return repeat_rows(counted.select("limit_id", "customer_id", "_copies"), "_copies")
 
 
-def version_candidates(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Live parent, stand-alone and remaining card lines tagged with branch and family."""
-    lines = decode_limit_lines(limits, rules).filter(F.col("live") & F.col("branch").isNotNull())
-    parents = lines.filter(F.col("branch") == PARENT)
-    cards = exclude_cards_under_parent(lines.filter(F.col("branch") == CARD), parents)
-    rest = lines.filter(F.col("branch") != CARD)
-    return rest.unionByName(cards)
+def live_branch_lines(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live lines that fit a branch, cards under a parent included."""
+    return decode_limit_lines(limits, rules).filter(F.col("live") & F.col("branch").isNotNull())
+
+
+def drop_covered_cards(groups: DataFrame) -> DataFrame:
+    """Rows without the cards of customers that hold a parent limit.
+
+    ``groups`` has one row per branch, customer and family, so a customer's rows are bounded
+    by the number of codes and one window over them needs no second read of the lines."""
+    holds_parent = F.max((F.col("branch") == PARENT).cast("int")).over(Window.partitionBy("customer_id")) > 0
+    return groups.withColumn("_covered", (F.col("branch") == CARD) & holds_parent).filter("not _covered").drop("_covered")
+
+
+def current_limits(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The chosen line of every live limit with all of its decoded columns, in one read."""
+    return drop_covered_cards(pick_latest(live_branch_lines(limits, rules)))
 
 
 def latest_limit_version(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The current version of every live limit: one row per branch, customer and family."""
-    return pick_latest(version_candidates(limits, rules)).select(
+    return current_limits(limits, rules).select(
         "branch", "customer_id", "family", "serial", "limit_id", "amount", "available", "reducing_limit"
     )
 
@@ -247,17 +257,24 @@ def _flag(value: str) -> Column:
     return F.col("reducing_limit") == value
 
 
-def _parent_aggregates(is_parent: Column) -> dict[str, Column]:
+def _all_or_nothing(is_parent: Column) -> Column:
+    """Aggregate: available amount of a customer's parents, 0 unless every one is revolving."""
+    available = F.col("available")
+    usable = F.count(F.when(is_parent & _flag("N") & available.isNotNull(), 1))
+    total = F.greatest(F.lit(0), sum_or_zero(F.when(is_parent, available)))
+    return F.when(F.count(F.when(is_parent, 1)) == usable, total).otherwise(F.lit(0))
+
+
+def _parent_aggregates(is_parent: Column, rules: Rules) -> dict[str, Column]:
     amount, available = F.col("amount"), F.col("available")
-    all_revolving = F.count(F.when(is_parent, 1)) == F.count(
-        F.when(is_parent & _flag("N") & available.isNotNull(), 1)
-    )
+    if rules.parent_availability == "additive":
+        revolving = F.greatest(F.lit(0), sum_or_zero(F.when(is_parent & _flag("N"), available)))
+    else:
+        revolving = _all_or_nothing(is_parent)
     return {
         "revolving_limit": sum_or_zero(F.when(is_parent & _flag("N"), amount)),
         "non_revolving_limit": sum_or_zero(F.when(is_parent & _flag("Y"), amount)),
-        "revolving_available": F.when(
-            all_revolving, F.greatest(F.lit(0), sum_or_zero(F.when(is_parent, available)))
-        ).otherwise(F.lit(0)),
+        "revolving_available": revolving,
         "non_revolving_available": F.greatest(
             F.lit(0), sum_or_zero(F.when(is_parent & _flag("Y"), available))
         ),
@@ -286,25 +303,24 @@ def _card_aggregates(is_card: Column) -> dict[str, Column]:
     }
 
 
-def _subtotals(chosen: DataFrame, branch: str, aggregates) -> DataFrame:
+def _subtotals(chosen: DataFrame, branch: str, aggs: dict[str, Column]) -> DataFrame:
     rows = chosen.filter(F.col("branch") == branch)
-    aggs = aggregates(F.lit(True))
     return rows.groupBy("customer_id").agg(*[to_money(aggs[c]).alias(c) for c in AMOUNT_COLUMNS])
 
 
 def parent_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer, granted and available amounts of the current parent limits."""
-    return _subtotals(latest_limit_version(limits, rules), PARENT, _parent_aggregates)
+    return _subtotals(latest_limit_version(limits, rules), PARENT, _parent_aggregates(F.lit(True), rules))
 
 
 def child_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer, granted and available amounts of the current stand-alone limits."""
-    return _subtotals(latest_limit_version(limits, rules), CHILD, _child_aggregates)
+    return _subtotals(latest_limit_version(limits, rules), CHILD, _child_aggregates(F.lit(True)))
 
 
 def card_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer, granted and available amounts of the current card limits, all revolving."""
-    return _subtotals(latest_limit_version(limits, rules), CARD, _card_aggregates)
+    return _subtotals(latest_limit_version(limits, rules), CARD, _card_aggregates(F.lit(True)))
 
 
 def union_limit_totals(parent: DataFrame, child: DataFrame, card: DataFrame) -> DataFrame:
@@ -326,8 +342,8 @@ def derive_limit_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def summarise_versions(chosen: DataFrame) -> DataFrame:
-    """Per customer summary over chosen versions of all three branches in one aggregation.
+def sum_versions(chosen: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per customer amounts over chosen versions of all three branches in one aggregation.
 
     Cards are picked before the parent exclusion here; since a customer keeps all of its
     cards or none, masking them by a per-customer ``has_parent`` flag gives the same sums as
@@ -336,7 +352,7 @@ def summarise_versions(chosen: DataFrame) -> DataFrame:
     branch = F.col("branch")
     has_parent = F.max((branch == PARENT).cast("int")) > 0
     parts = {
-        PARENT: _parent_aggregates(branch == PARENT),
+        PARENT: _parent_aggregates(branch == PARENT, rules),
         CHILD: _child_aggregates(branch == CHILD),
         CARD: _card_aggregates(branch == CARD),
     }
@@ -348,9 +364,12 @@ def summarise_versions(chosen: DataFrame) -> DataFrame:
             + F.coalesce(parts[CHILD][column], F.lit(0))
             + F.coalesce(card_part, F.lit(0))
         )
-    return derive_limit_totals(
-        chosen.groupBy("customer_id").agg(*[totals[c].alias(c) for c in AMOUNT_COLUMNS])
-    )
+    return chosen.groupBy("customer_id").agg(*[totals[c].alias(c) for c in AMOUNT_COLUMNS])
+
+
+def customer_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per customer, the amounts of its parent, stand-alone and card limits together."""
+    return sum_versions(pick_latest(live_branch_lines(limits, rules)), rules)
 
 
 def customer_limit_summary(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -358,8 +377,7 @@ def customer_limit_summary(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
     Row order and exact repeated rows do not change the result; no amount is null.
     """
-    lines = decode_limit_lines(limits, rules).filter(F.col("live") & F.col("branch").isNotNull())
-    return summarise_versions(pick_latest(lines))
+    return derive_limit_totals(customer_limit_totals(limits, rules))
 
 
 def customer_limit_summary_composed(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -391,17 +409,14 @@ def nested_child_limits(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def limit_serial_ties(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Groups whose highest serial appears on differing lines (amount, available, flag)."""
-    keys = ["branch", "customer_id", "family"]
-    variants = version_candidates(limits, rules).groupBy(
-        *keys, "serial", "amount", "available", "reducing_limit"
+    variants = live_branch_lines(limits, rules).groupBy(
+        *VERSION_KEYS, "serial", "amount", "available", "reducing_limit"
     ).agg(F.count(F.lit(1)).alias("copies"))
-    top = Window.partitionBy(*keys).orderBy(F.col("serial").desc())
-    at_top = variants.withColumn("_rank", F.rank().over(top)).filter("_rank = 1")
-    return (
-        at_top.groupBy(*keys, "serial")
-        .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
-        .filter("versions > 1")
+    serials = variants.groupBy(*VERSION_KEYS, "serial").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows")
     )
+    top = serials.groupBy(*VERSION_KEYS).agg(F.max(F.struct("serial", "versions", "rows")).alias("top"))
+    return drop_covered_cards(top).select(*VERSION_KEYS, "top.*").filter("versions > 1")
 
 
 def dropped_limit_audit(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -428,7 +443,7 @@ def dropped_limit_audit(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def limit_expiry_ladder(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Current granted limits by branch and expiry month (``YYYYMM``, or 'none')."""
-    chosen = pick_latest(version_candidates(limits, rules))
+    chosen = current_limits(limits, rules)
     expiry = F.col("expiry_date")
     month = F.when(expiry.rlike(r"^[0-9]{8}\z"), F.substring(expiry, 1, 6)).otherwise(F.lit("none"))
     return chosen.groupBy("branch", month.alias("expiry_month")).agg(

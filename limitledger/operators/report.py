@@ -48,13 +48,14 @@ def _report_balances():
     }
 
 
-def join_balances_to_limits(summary: DataFrame, balances: DataFrame) -> DataFrame:
+def join_balances_to_limits(summary: DataFrame, balances: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every summary row with its six balances (null where the customer has none).
 
     ``balances`` are rows of ``balance_rows``.  Customers with balances but no summary row
-    are left out.  All summary columns are carried, so callers can keep what they need.
+    are left out.  ``keep`` names further columns of ``summary`` to carry along, such as a
+    branch or an officer.
     """
-    limit_columns = [c for c in SUMMARY_COLUMNS if c != "customer_id"]
+    limit_columns = [c for c in SUMMARY_COLUMNS if c != "customer_id"] + list(keep)
     stacked = summary.select(
         "customer_id", *limit_columns, F.lit(True).alias("_limit")
     ).unionByName(balances.select("customer_id", "source", "class", "amount"), allowMissingColumns=True)

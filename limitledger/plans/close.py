@@ -3,18 +3,14 @@
 Steps, each safe to rerun for the same statement date:
 
 1. check every file's header for its required columns, failing before any write;
-2. scan the files as text; compute the quarantine of rows failing validation, the limit
-   summary and, from the written summary, the exposure report, each written as a working
-   table of this run under the session's checkpoint folder;
-3. publish the three tables: each replaces its partition of the statement date at job
-   commit, with every row stamped with the run;
-4. commit: the marker table ``_published`` gets, for that date, one row naming the run.
-
-Readers (``published``, ``read_published``) take each date from the run its marker names,
-so the three tables of one close become visible together, in one partition swap of the
-marker.  A run that stops before its commit is invisible; until its rerun commits, a date it
-had begun to replace shows no rows rather than a mix of two runs.  Other dates are never
-touched.
+2. parse every file once, into working tables under the session's checkpoint folder;
+3. write the quarantine of rows failing validation, the limit summary and, from the written
+   summary, the exposure report, each into a folder of this run beside those of earlier runs;
+4. commit: one row naming the run is added to the marker table ``_published``.
+
+Readers (``published``, ``read_published``) take each date from the run committed last, so the
+three tables of a close become visible together.  Until then, and after a run that stopped at
+any point, they see the close before it.  Folders of earlier runs stay until they are archived.
 """
 
 from __future__ import annotations
@@ -31,7 +27,7 @@ from limitledger.operators.report import REPORT_COLUMNS, limit_exposure_report
 from limitledger.sources.delimited import normalize_columns, read_header, require_columns, scan_statement
 from limitledger.sources.extracts import EXTRACTS
 from limitledger.session import run_folder
-from limitledger.sources.sinks import publish_snapshot, read_snapshots
+from limitledger.sources.sinks import read_snapshots
 
 SUMMARY_TABLE = "limit_summary"
 REPORT_TABLE = "exposure_report"
@@ -48,14 +44,19 @@ def check_statement_files(spark: SparkSession, files: dict[str, str], delimiter:
         require_columns(read_header(spark, files[name], delimiter), extract.required, name)
 
 
-def scan_statements(spark: SparkSession, files: dict[str, str], delimiter: str = "$") -> dict[str, DataFrame]:
-    """The seven statements as text frames with normalised column names; optional columns
-    absent from a file are added as nulls."""
+def scan_statements(
+    spark: SparkSession, files: dict[str, str], delimiter: str = "$", multi_line: bool = True
+) -> dict[str, DataFrame]:
+    """The seven statements as text frames with normalised column names, parsed once and kept
+    as Parquet; optional columns absent from a file are added as nulls."""
+    folder = run_folder(spark, "close-statements")
     frames = {}
     for name, extract in EXTRACTS.items():
-        frame = normalize_columns(scan_statement(spark, files[name], delimiter))
+        frame = normalize_columns(scan_statement(spark, files[name], delimiter, multi_line))
         missing = [c for c in extract.columns if c not in frame.columns]
-        frames[name] = frame.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else frame
+        frame = frame.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else frame
+        frame.write.parquet(f"{folder}/{name}")
+        frames[name] = spark.read.parquet(f"{folder}/{name}")
     return frames
 
 
@@ -65,22 +66,24 @@ def daily_exposure_close(
     snapshot_date: dt.date,
     warehouse: str,
     delimiter: str = "$",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Run the close for ``snapshot_date`` and return the published report of that date.
 
     ``files`` maps each extract name to its delimited file or folder; ``warehouse`` is the
     folder holding the published ``limit_summary``, ``exposure_report`` and ``quarantine``
-    tables, each partitioned by ``snapshot_date``.
+    tables, each partitioned by ``snapshot_date`` and run.  ``multi_line`` is as in
+    ``scan_statement``.
     """
     check_statement_files(spark, files, delimiter)
-    statements = scan_statements(spark, files, delimiter)
+    statements = scan_statements(spark, files, delimiter, multi_line)
     root = warehouse.rstrip("/")
-    run = uuid.uuid4().hex
-    staging = run_folder(spark, f"close-{snapshot_date.isoformat()}")
+    run = f"run-{uuid.uuid4().hex}"
 
     def stage(rows: DataFrame, table: str) -> DataFrame:
-        rows.write.parquet(f"{staging}/{table}")
-        return spark.read.parquet(f"{staging}/{table}")
+        folder = f"{root}/{table}/snapshot_date={snapshot_date.isoformat()}/{RUN}={run}"
+        rows.write.parquet(folder)
+        return spark.read.parquet(folder)
 
     stage(statement_quarantine(statements), QUARANTINE_TABLE)
     summary = stage(customer_limit_summary(statements["limit_extract"]), SUMMARY_TABLE)
@@ -96,22 +99,22 @@ def daily_exposure_close(
         ),
         REPORT_TABLE,
     )
-    for table in (QUARANTINE_TABLE, SUMMARY_TABLE, REPORT_TABLE):
-        staged = spark.read.parquet(f"{staging}/{table}").withColumn(RUN, F.lit(run))
-        publish_snapshot(staged, f"{root}/{table}", snapshot_date)
-    marker = spark.range(1).select(F.lit(run).alias(RUN))
-    publish_snapshot(marker, f"{root}/{MARKER_TABLE}", snapshot_date)
+    marker = spark.range(1).select(
+        F.lit(run).alias(RUN), F.lit(snapshot_date).alias("snapshot_date"), F.current_timestamp().alias("committed_at")
+    )
+    marker.write.mode("append").parquet(f"{root}/{MARKER_TABLE}")
     return published(spark, warehouse, REPORT_TABLE, snapshot_date, list(REPORT_COLUMNS))
 
 
 def read_published(spark: SparkSession, warehouse: str, table: str, columns: list[str]) -> DataFrame:
-    """Every date of a published table, each from the run its close committed.
+    """Every date of a published table, each from the run committed last.
 
-    The marker holds one row per close date, so it is broadcast."""
+    The marker gives one row per close date, so it is broadcast."""
     root = warehouse.rstrip("/")
     rows = read_snapshots(spark, f"{root}/{table}", columns + [RUN, "snapshot_date"])
-    marker = read_snapshots(spark, f"{root}/{MARKER_TABLE}", [RUN, "snapshot_date"])
-    committed = rows.join(F.broadcast(marker), ["snapshot_date", RUN], "left_semi")
+    commits = spark.read.parquet(f"{root}/{MARKER_TABLE}")
+    latest = commits.groupBy("snapshot_date").agg(F.max_by(RUN, F.struct("committed_at", RUN)).alias(RUN))
+    committed = rows.join(F.broadcast(latest), ["snapshot_date", RUN], "left_semi")
     return committed.select(*columns, "snapshot_date")
 
 

@@ -79,10 +79,7 @@ def card_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _x(spark, data_dir).limits
-    return limits.union_limit_totals(
-        limits.parent_limit_totals(lines), limits.child_limit_totals(lines), limits.card_limit_totals(lines)
-    )
+    return limits.customer_limit_totals(_x(spark, data_dir).limits)
 
 
 def nested_child_limits(spark: SparkSession, data_dir: str) -> DataFrame:

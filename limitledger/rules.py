@@ -50,6 +50,9 @@ class Rules:
     lc_rates: tuple[tuple[str, Decimal], ...] = tuple(LC_RATES.items())
     funded_placeholder: str = "0"
     lc_placeholder: str = "null"
+    # "all_or_nothing": one non-revolving parent voids the revolving availability of all parents
+    # of the customer; "additive": the revolving parents are added up.
+    parent_availability: str = "all_or_nothing"
 
 
 DEFAULT_RULES = Rules()

@@ -21,9 +21,9 @@ class MissingColumnError(ValueError):
     """A statement file lacks a required column."""
 
 
-def _reader(spark: SparkSession, delimiter: str, multi_line: bool):
+def _reader(spark: SparkSession, delimiter: str, multi_line: bool, header: bool = True):
     return spark.read.options(
-        header=True,
+        header=header,
         sep=delimiter,
         quote='"',
         escape='"',
@@ -33,9 +33,12 @@ def _reader(spark: SparkSession, delimiter: str, multi_line: bool):
     )
 
 
-def read_header(spark: SparkSession, path: str, delimiter: str = "$", multi_line: bool = True) -> list[str]:
-    """Column names of a statement file or folder, read from its header line only."""
-    return _reader(spark, delimiter, multi_line).csv(path).columns
+def read_header(spark: SparkSession, path: str, delimiter: str = "$") -> list[str]:
+    """Column names of a statement file or folder as written, repeated ones included.
+
+    The header line is read as data, since a CSV header read by Spark renames repeated names."""
+    line = _reader(spark, delimiter, multi_line=True, header=False).csv(path).first()
+    return [] if line is None else [name or f"_c{i}" for i, name in enumerate(line)]
 
 
 def scan_statement(spark: SparkSession, path: str, delimiter: str = "$", multi_line: bool = True) -> DataFrame:
@@ -43,16 +46,19 @@ def scan_statement(spark: SparkSession, path: str, delimiter: str = "$", multi_l
 
     Values are kept as written (no trimming or case change); ``NA`` becomes null, an empty
     field the blank text '', and the word ``null`` stays text.  Blank lines are skipped.
-    ``multi_line`` allows quoted line breaks; a file is then read by one task, so large
-    deliveries should come as several files.
+    ``multi_line`` allows quoted line breaks; a file is then read by one task.  Turn it off
+    for a delivery that is declared free of them, and large files are read by many tasks.
     """
-    raw = _reader(spark, delimiter, multi_line).csv(path)
+    header = read_header(spark, path, delimiter)
+    repeated = len({name.lower() for name in header}) < len(header)
+    # Spark checks the header of every file, but takes the repeated names it made itself for errors.
+    raw = _reader(spark, delimiter, multi_line).option("enforceSchema", repeated).csv(path)
     return raw.select(
         [
             F.when(F.col(f"`{c}`").isNull(), F.lit("")).when(F.col(f"`{c}`") == MISSING_MARK, F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
             for c in raw.columns
         ]
-    )
+    ).toDF(*header)
 
 
 def _snake(name: str) -> str:

@@ -151,15 +151,17 @@ def ingest_statement(
     table_path: str,
     quarantine_path: str,
     delimiter: str = "$",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Check, type and write one statement file; return the typed table as written.
 
     Fails naming a missing required column before reading rows and before writing
     anything.  The typed table is partitioned by ``statement_date`` (letters of credit have
     no statement date and are written unpartitioned); a rerun replaces table and quarantine.
+    ``multi_line`` is as in ``scan_statement``.
     """
     require_columns(read_header(spark, path, delimiter), EXTRACTS[extract_name].required, extract_name)
-    raw = normalize_columns(scan_statement(spark, path, delimiter))
+    raw = normalize_columns(scan_statement(spark, path, delimiter, multi_line))
     typed, quarantine = type_statement(raw, extract_name)
     writer = typed.write.mode("overwrite")
     if "statement_date" in typed.columns:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -36,20 +36,25 @@ def sink_report(df: DataFrame, path: str, delimiter: str = ",") -> None:
 
 
 def read_report(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """A folder written by ``sink_report``, all columns as text, empty fields as null."""
-    return spark.read.options(header=True, sep=delimiter, quote='"', escape='"', multiLine=True).csv(path)
+    """A folder written by ``sink_report``, all columns as text: an empty field is null and a
+    quoted empty field a blank text."""
+    # No text holds the null character, so only fields left empty count as null.
+    return spark.read.options(header=True, sep=delimiter, quote='"', escape='"', multiLine=True, nullValue="\0").csv(path)
 
 
 def publish_snapshot(rows: DataFrame, table_path: str, snapshot_date: dt.date, column: str = "snapshot_date") -> None:
     """Write ``rows`` as the partition ``column = snapshot_date`` of a Parquet table,
-    replacing that partition only, at job commit."""
-    stamped = rows.withColumn(column, F.lit(snapshot_date).cast("date"))
+    replacing that partition only, at job commit.  Without rows the partition becomes empty."""
+    written = Observation()
+    stamped = rows.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(column, F.lit(snapshot_date).cast("date"))
     (
         stamped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table_path)
     )
+    if not written.get.get("rows"):  # a dynamic overwrite leaves partitions alone that get no rows
+        rows.limit(0).write.mode("overwrite").parquet(f"{table_path}/{column}={snapshot_date.isoformat()}")
 
 
 def read_snapshots(spark: SparkSession, table_path: str, columns: list[str], column: str = "snapshot_date") -> DataFrame:

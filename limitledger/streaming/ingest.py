@@ -25,10 +25,12 @@ def start_statement_ingest(
     checkpoint: str,
     delimiter: str = "$",
     max_files_per_trigger: int = 4,
+    multi_line: bool = True,
 ) -> StreamingQuery:
     """Type every delimited file landing in ``watch_folder`` into ``table_path`` (partitioned
     by statement date).  Files must carry the extract's header; a header that does not
-    match the extract's columns fails the query.  Runs until the files present are done."""
+    match the extract's columns fails the query.  Runs until the files present are done.
+    ``multi_line`` allows quoted line breaks, at the price of one task per file."""
     raw = (
         spark.readStream.schema(extract_schema(extract_name))
         .options(
@@ -36,7 +38,7 @@ def start_statement_ingest(
             sep=delimiter,
             quote='"',
             escape='"',
-            multiLine=True,
+            multiLine=multi_line,
             enforceSchema=False,
             maxFilesPerTrigger=max_files_per_trigger,
         )

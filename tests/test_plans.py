@@ -30,8 +30,7 @@ def test_report_scans_only_the_columns_it_uses(spark, small_dir):
 
 
 def test_report_shuffles_four_times(spark, small_dir):
-    """The plan of a large input: with splits smaller than the files every scan has more
-    splits than cores, so no scan is spread and only the report's own exchanges remain."""
+    """Only the report's own exchanges, with scans of many splits as on a large input."""
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
     try:
@@ -43,10 +42,9 @@ def test_report_shuffles_four_times(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_small_scans_are_spread_by_contract_number(spark, small_dir):
-    plan = _plan(jobs.exposure_report(spark, small_dir))
-    assert "hashpartitioning(limit_id" in plan and "hashpartitioning(ld_id" in plan
-    assert plan.count("ENSURE_REQUIREMENTS") <= 4
+@pytest.mark.parametrize("name", ["latest_limit_version", "union_limit_totals", "limit_serial_ties", "limit_expiry_ladder"])
+def test_limit_versions_are_picked_in_one_read(spark, small_dir, name):
+    assert _plan(getattr(jobs, name)(spark, small_dir)).count("FileScan") == 1
 
 
 def test_superseded_versions_rank_only_the_top_of_each_group(spark, small_dir):

@@ -4,6 +4,11 @@ from decimal import Decimal
 
 from golden import frame
 
+from pyspark.sql import functions as F
+
+from limitledger.functions import extract_product_code
+from limitledger.operators.report import join_balances_to_limits
+from limitledger.rules import Rules
 from limitledger.operators.balances import guarantee_balances, loan_balances
 from limitledger.operators.limits import customer_limit_summary, latest_limit_version
 from limitledger.operators.report import limit_exposure_report
@@ -111,3 +116,28 @@ def test_expired_newer_serial_does_not_hide_a_live_older_one(spark):
     )
     (row,) = latest_limit_version(limits).collect()
     assert row["serial"] == "01"
+
+
+def test_revolving_parents_can_be_added_up_beside_a_non_revolving_one(spark):
+    limits = _limits(
+        spark,
+        "04/29/2026$1000000071.1000000.01$1000000071$300$30$20271231$N$20260101",
+        "04/29/2026$1000000071.2000000.01$1000000071$400$40$20271231$Y$20260101",
+    )
+    strict = _by_customer(customer_limit_summary(limits))["1000000071"]
+    added = _by_customer(customer_limit_summary(limits, Rules(parent_availability="additive")))["1000000071"]
+    assert (strict["revolving_available"], added["revolving_available"]) == (Decimal("0"), Decimal("30"))
+
+
+def test_numeric_references_lose_zeros_that_do_not_count(spark):
+    refs = spark.createDataFrame([("0001000.01",), ("1000.10",), ("1000.01",)], "ref string")
+    codes = refs.select("ref", extract_product_code(F.col("ref"), "numeric")).collect()
+    assert dict(map(tuple, codes)) == {"0001000.01": "1000", "1000.10": None, "1000.01": "1000"}
+
+
+def test_balances_can_carry_further_limit_columns(spark):
+    limits = _limits(spark, "04/29/2026$1000000031.0001000.01$1000000031$500$100$20271231$N$20260101")
+    summary = customer_limit_summary(limits).withColumn("officer", F.lit("VN01"))
+    balances = spark.createDataFrame([("1000000031", "lc", "revolving", Decimal(7))], "customer_id string, source string, class string, amount decimal(24,4)")
+    (row,) = join_balances_to_limits(summary, balances, keep=("officer",)).collect()
+    assert (row["officer"], row["lc_revolving"]) == ("VN01", Decimal(7))

@@ -6,12 +6,14 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from golden import LCS, LIMITS, LOANS, OVERDRAFTS, OVERDUE, CARDS, GUARANTEES, REPORT, SUMMARY, as_decimal_rows
 
 from limitledger.plans.close import daily_exposure_close, published
 from limitledger.plans.history import merge_snapshot
 from limitledger.operators.limits import SUMMARY_COLUMNS
-from limitledger.sources.delimited import MissingColumnError, scan_statement
+from limitledger.operators.report import REPORT_COLUMNS
+from limitledger.sources.delimited import MissingColumnError, normalize_columns, scan_statement
 from limitledger.sources.ingest import ingest_statement
 from limitledger.sources.sinks import read_report, sink_report
 
@@ -89,28 +91,54 @@ def test_daily_close_publishes_one_clean_snapshot_on_rerun(spark, folder):
     assert sorted((tuple(r)[:-1] for r in report.collect()), key=repr) == sorted(as_decimal_rows(REPORT), key=repr)
     summary = published(spark, warehouse, "limit_summary", day, list(SUMMARY_COLUMNS))
     assert sorted((tuple(r)[:-1] for r in summary.collect()), key=repr) == sorted(as_decimal_rows(SUMMARY), key=repr)
-    assert spark.read.parquet(f"{warehouse}/exposure_report").count() == len(REPORT)
 
 
-def test_a_stopped_close_shows_none_of_its_rows_until_the_rerun(spark, folder):
-    from pyspark.sql import functions as F
-
-    from limitledger.operators.report import REPORT_COLUMNS
-    from limitledger.plans.close import RUN
-    from limitledger.sources.sinks import publish_snapshot
-
+@pytest.mark.parametrize("stopped_at", ["quarantine", "limit_summary", "exposure_report", "_published"])
+def test_a_stopped_rerun_leaves_the_earlier_close_in_view(spark, folder, monkeypatch, stopped_at):
     files = _golden_files(folder)
     day = dt.date(2026, 4, 29)
     warehouse = f"{folder}/warehouse"
     daily_exposure_close(spark, files, day, warehouse)
-    committed = published(spark, warehouse, "exposure_report", day, list(REPORT_COLUMNS)).collect()
-    # A rerun that replaced the report partition and stopped before its commit.
-    stopped = spark.read.parquet(f"{warehouse}/exposure_report").drop("snapshot_date").withColumn(RUN, F.lit("stopped"))
-    publish_snapshot(spark.createDataFrame(stopped.collect(), stopped.schema), f"{warehouse}/exposure_report", day)
-    assert published(spark, warehouse, "exposure_report", day, list(REPORT_COLUMNS)).count() == 0
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if f"{warehouse}/{stopped_at}" in path:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(DataFrameWriter, "parquet", stop)
+        daily_exposure_close(spark, files, day, warehouse)
+    report = published(spark, warehouse, "exposure_report", day, list(REPORT_COLUMNS)).collect()
+    assert sorted((tuple(r)[:-1] for r in report), key=repr) == sorted(as_decimal_rows(REPORT), key=repr)
     assert published(spark, warehouse, "limit_summary", day, list(SUMMARY_COLUMNS)).count() == len(SUMMARY)
-    rerun = daily_exposure_close(spark, files, day, warehouse).collect()
-    assert sorted(rerun, key=repr) == sorted(committed, key=repr)
+
+
+def test_files_without_quoted_line_breaks_are_read_in_parallel(spark, folder):
+    lines = "".join(f"{i}$name {i}\n" for i in range(2000))
+    path = _write(folder, "plain.txt", "customer$CUSTOMER\n" + lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        whole, split = [normalize_columns(scan_statement(spark, path, multi_line=m)) for m in (True, False)]
+        assert whole.columns == split.columns == ["customer", "customer_2"]
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(whole.collect()) == sorted(split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_report_keeps_blanks_spaces_and_nulls_apart(spark, folder):
+    keys = [" 1000 ", "", None, "a,b"]
+    sink_report(spark.createDataFrame([(k, "x") for k in keys], "customer_id string, v string"), f"{folder}/out")
+    assert {r["customer_id"] for r in read_report(spark, f"{folder}/out").collect()} == set(keys)
+
+
+def test_merging_an_empty_snapshot_empties_its_date_only(spark, folder):
+    rows = spark.createDataFrame([("1", Decimal("5"))], "customer_id string, amount decimal(24,4)")
+    for day, new in ((28, rows), (29, rows), (29, rows.filter("amount > 9"))):
+        merged = merge_snapshot(spark, f"{folder}/history", new, dt.date(2026, 4, day), ["customer_id", "amount"])
+    assert [r["snapshot_date"] for r in merged.collect()] == [dt.date(2026, 4, 28)]
 
 
 def test_daily_close_fails_naming_a_missing_column(spark, folder):
