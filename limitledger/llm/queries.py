@@ -70,7 +70,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How closely every document resembles those labelled as good text."""
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
-    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good.distinct(), "doc_id", "left")
+    # Labels grow with the documents, so they are never sent whole to every task.
+    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good.distinct().hint("merge"), "doc_id", "left")
     return loss_differences(docs, count_models(docs))
 
 
