@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from limitledger.functions import to_money
 from limitledger.streaming.logs import advance_snapshot
-from limitledger.streaming.sources import DEDUP_KEYS, STATEMENT_SPAN, distinct_loan_stream, keyed_loans
+from limitledger.streaming.sources import DEDUP_KEYS, distinct_loan_stream, every_distinct_loan, keyed_loans
 
 
 def start_loan_dedup(loans: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -33,14 +33,13 @@ def loan_date_updates(loans: DataFrame) -> DataFrame:
     """Running per statement date totals of distinct loan rows: rows, contracts, amount.
 
     Two de-duplications feed one aggregation: distinct rows count towards ``rows`` and
-    ``amount``, the first row of each (date, contract) towards ``contracts``.  Each date is
-    a one-day event-time window, so its state is dropped once the watermark passes it.
+    ``amount``, the first row of each (date, contract) towards ``contracts``.  Neither has a
+    watermark: a row counts however late it comes and whatever dates came before it.
     """
-    distinct_rows = distinct_loan_stream(loans).filter(F.col("statement_time").isNotNull())
+    distinct_rows = every_distinct_loan(loans).filter(F.col("statement_time").isNotNull())
     contracts = (
         keyed_loans(loans)
         .filter(F.col("statement_time").isNotNull())
-        .withWatermark("statement_time", STATEMENT_SPAN)
         .dropDuplicates(["ld_id", "statement_time"])
     )
     marks = distinct_rows.select(
@@ -62,7 +61,8 @@ def start_loans_by_statement_date(loans: DataFrame, table: str, checkpoint: str)
 
     Every micro-batch folds the dates it changed into a per-batch snapshot of all dates under
     ``table/updates`` (idempotent per batch) and republishes ``table/current`` with the latest totals per date and a
-    ``closed`` flag, set once rows ten days later have been seen.
+    ``closed`` flag, set once rows ten days later have been seen.  Rows that come for a closed
+    date are still added to its totals.
     """
     updates_path = f"{table.rstrip('/')}/updates"
     current_path = f"{table.rstrip('/')}/current"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from limitledger.sources.extracts import EXTRACTS, extract_schema
+from limitledger.streaming.loans import read_loans_by_statement_date, start_loans_by_statement_date
 from limitledger.streaming.logs import advance_snapshot
 from limitledger.streaming.sources import every_distinct_loan, stream_extract
 
@@ -58,3 +59,16 @@ def test_late_loans_survive_a_mistyped_future_date(spark):
         )
         query.awaitTermination()
     assert {r["customer_id"] for r in spark.read.parquet(f"{folder}/out").collect()} == {"1000", "1001"}
+
+
+def test_date_totals_count_late_loans_after_a_mistyped_future_date(spark):
+    folder = tempfile.mkdtemp(prefix="limitledger-dates-")
+    columns = EXTRACTS["loan_extract"].columns
+    for turn, date in enumerate(["03/29/2026", "04/29/2062", "03/29/2026", "03/01/2026"]):  # made-up loans
+        values = {"txn_date": date, "customer": f"100{turn}", "ld_id": f"LD{turn}", "amount_lcy": "100", "limit_refference": "7000.01"}
+        row = spark.createDataFrame([tuple(values.get(c) for c in columns)], extract_schema("loan_extract"))
+        row.union(row).write.mode("append").parquet(f"{folder}/in")
+        loans = stream_extract(spark, f"{folder}/in", "loan_extract")
+        start_loans_by_statement_date(loans, f"{folder}/out", f"{folder}/state").awaitTermination()
+    found = {str(r["statement_date"]): (r["rows"], r["contracts"], int(r["amount"])) for r in read_loans_by_statement_date(spark, f"{folder}/out").collect()}
+    assert found == {"2026-03-01": (1, 1, 100), "2026-03-29": (2, 2, 200), "2062-04-29": (1, 1, 100)}
