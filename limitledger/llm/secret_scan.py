@@ -1,7 +1,7 @@
 """Find passwords, access keys and other secrets in text.
 
 Known shapes are found by pattern.  Further secrets are long tokens that look random: two
-character Markov models, one of random strings and one of ordinary words, score how likely
+character Markov models, one of random strings and one of ordinary words and identifiers, score how likely
 each follows its first character on, and the log-likelihood ratio decides.
 """
 
@@ -24,18 +24,57 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
 def labelled_samples(docs: DataFrame, text: str = "text", sample_docs: int = 1000, random_strings: int = 5000) -> DataFrame:
-    """Training strings ``sample, is_random``: words of some documents against random strings.
+    """Training strings ``sample, is_random``: ordinary words and identifiers against random strings.
 
     The ordinary strings are the words with letters only of the ``sample_docs`` documents with
-    the smallest hash; the random ones are digests in base 64 and hexadecimal.
+    the smallest hash, and identifiers as people and programs write them: long numbers, dates,
+    acronyms, and names and paths made of those words and numbers.  The random ones are digests in base
+    64 and hexadecimal.
     """
     some = docs.select(F.col(text).alias("text")).orderBy(F.xxhash64("text"), "text").limit(sample_docs)
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), F.lit(0))).alias("sample"), F.lit(False).alias("is_random"))
+    found = some.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), F.lit(0)).alias("words"))
+    words = found.select(F.explode("words").alias("sample"), F.lit(False).alias("is_random"))
+    names = found.select(F.explode(F.transform("words", _names)).alias("samples"))
+    numbers = docs.sparkSession.range(random_strings).select(_numbers(F.col("id")).alias("samples"))
+    identifiers = names.union(numbers).select(F.explode("samples").alias("sample"), F.lit(False).alias("is_random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     made = docs.sparkSession.range(random_strings).select(
         F.explode(F.array(F.base64(F.unhex(digest)), digest)).alias("sample"), F.lit(True).alias("is_random")
     )
-    return words.union(made)
+    return words.union(identifiers).union(made)
+
+
+def _digits(value: Column, count: int) -> Column:
+    """``count`` decimal digits, at most 18, that follow from ``value``."""
+    return F.lpad(F.pmod(F.xxhash64(value), F.lit(10**count)).cast("string"), count, "0")
+
+
+def _names(word: Column) -> Column:
+    """Names and paths that hold ``word``, as in code, file systems and web addresses."""
+    small, number = F.lower(word), _digits(word, 2)
+    short = F.initcap(F.substr(F.regexp_replace(small, "(?<=.)[aeiou]", ""), F.lit(1), F.lit(4)))  # as in tmp or cfg
+    return F.array(
+        F.concat(small, F.lit("_"), small, F.lit("_"), number),
+        F.concat(small, F.lit("-"), small, F.lit("-"), number),
+        F.concat(F.lit("/"), small, F.lit("/"), small, number, F.lit("/"), small),
+        F.concat(F.upper(word), F.lit("_"), F.upper(word), number, F.lit("="), number),
+        F.concat(small, short, _digits(word, 1), F.initcap(word), short, number, F.initcap(word)),
+    )
+
+
+def _numbers(value: Column) -> Column:
+    """A long number, dates and times with a running number, and acronyms, that follow from ``value``."""
+    letter = lambda turn: F.char(F.lit(97) + F.pmod(F.xxhash64(value, F.lit(turn)), F.lit(26)))
+    acronym = F.concat(letter(0), letter(1), letter(2))  # such as utf or xml, of any letters
+    moment = F.timestamp_seconds(F.pmod(F.xxhash64(value), F.lit(2_000_000_000)))
+    stamp = lambda pattern: F.date_format(moment, pattern)
+    return F.array(
+        F.concat(_digits(value, 18), _digits(-value - 1, 12)),
+        F.concat(stamp("yyyy-MM-dd"), F.lit("_"), stamp("HH-mm-ss"), F.lit("_"), _digits(value, 4)),
+        F.concat(stamp("yyyy/MM/dd"), F.lit("/"), _digits(value, 6), F.lit("-"), _digits(value, 4)),
+        F.concat(stamp("yyyyMMdd"), F.lit("T"), stamp("HHmmss"), F.lit("Z")),
+        F.concat(acronym, _digits(value, 1), F.initcap(acronym)),
+    )
 
 
 def likelihood_ratios(samples: DataFrame) -> list[float]:
