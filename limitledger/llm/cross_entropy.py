@@ -1,8 +1,13 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both n-gram models share one hashed vocabulary.  The background model counts the words and word
-pairs of all documents, the target model those of the target documents.  The difference of the
-two losses per word is low for text that resembles the target.
+Both n-gram models count words and word pairs by their full hashes, so the counts grow with the
+texts.  The background model counts those of all documents, the target model those of the
+target documents.  The difference of the two losses per word is low for text that resembles the
+target.
+
+Texts are kept in slices.  Each slice sends every distinct word and pair once to the shard that
+its hash belongs to, the shards add up the counts of all slices, and each slice gets back the
+counts it asked for.  A word that all documents hold therefore costs one entry per slice.
 """
 
 from __future__ import annotations
@@ -11,104 +16,138 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limitledger.llm import hashing
+from limitledger.llm.storage import stored
 
-# Cells for words and for pairs; counts of rare words may share a cell.
-WORD_CELLS = 1 << 18
-PAIR_CELLS = 1 << 20
-BLOCK = 1 << 14
+SLICE_BYTES = 4 << 20
+# Text whose words and pairs one shard counts, on average.
+SHARD_BYTES = 16 << 20
 
 
-def _cells(texts: hashing.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cell of each word, of the word before it and of the pair; words of text i lie between bounds."""
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values, compressed byte by byte of equal weight, so that small ones take little room."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice of texts, with the documents' ids and whether they are targets."""
+    packer = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        for first, end, texts in hashing.text_slices(batch.column(1), SLICE_BYTES):
+            ids = pa.ListArray.from_arrays(pa.array([0, end - first], pa.int32()), batch.column(0)[first:end])
+            flags = np.array(batch.column(2)[first:end].to_pylist(), bool)
+            packed = [packer.compress(part.tobytes()) for part in (flags, texts.offsets, texts.data)]
+            columns = [ids, pa.array([len(texts.data)]), *[pa.array([part], pa.binary()) for part in packed]]
+            yield pa.RecordBatch.from_arrays(columns, ["ids", "size", "flags", "offsets", "data"])
+
+
+def _opened(row: dict) -> tuple[np.ndarray, hashing.Texts]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = hashing.Texts(np.frombuffer(unpack(row["data"]), np.uint8), np.frombuffer(unpack(row["offsets"]), np.int64))
+    return np.frombuffer(unpack(row["flags"]), bool), texts
+
+
+def _grams(texts: hashing.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in order, the places among them of all words, pairs and starts, those of the
+    words before, and the bounds of each text's words.
+
+    Words have even hashes and pairs odd ones; 0 stands for the start of a text.
+    """
     words = hashing.split_words(texts)
     hashes = hashing.range_hashes(hashing.prefix_hashes(texts.data), words.starts, words.ends)
+    starts = words.bounds[:-1][np.diff(words.bounds) > 0]
     before = np.zeros_like(hashes)
     before[1:] = hashes[:-1]
-    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
-    pairs = hashing.mix(hashes + before * np.uint64(0x9E3779B97F4A7C15))
-    cell = lambda values, size: (values % np.uint64(size)).astype(np.int64)
-    return cell(hashes, WORD_CELLS), cell(before, WORD_CELLS), WORD_CELLS + cell(pairs, PAIR_CELLS), words.bounds
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each batch in blocks of cells: background and target."""
-    size = WORD_CELLS + PAIR_CELLS
-    for batch in batches:
-        target = np.array(batch.column(1).to_pylist(), bool)
-        counts = np.zeros((2, size), np.int64)
-        for first, end, texts in hashing.text_slices(batch.column(0)):
-            words, _, pairs, bounds = _cells(texts)
-            chosen = np.repeat(target[first:end], np.diff(bounds))
-            for cells in (words, pairs):
-                counts[0] += np.bincount(cells, minlength=size)
-                counts[1] += np.bincount(cells[chosen], minlength=size)
-        for start in range(0, size, BLOCK):
-            part = counts[:, start : start + BLOCK]
-            filled = np.flatnonzero(part[0])
-            if len(filled):
-                columns = [[start], [filled.tolist()], [part[0, filled].tolist()], [part[1, filled].tolist()]]
-                types = [pa.int64(), *[pa.list_(pa.int64())] * 3]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "cells", "n", "n_target"])
-
-
-def _sum_block(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up all counts of one block of cells, one batch at a time."""
-    sums, block = np.zeros((2, BLOCK), np.int64), None
-    for part in parts:
-        block = part.column("block")[0].as_py()
-        cells = part.column("cells").flatten().to_numpy()
-        for k, name in enumerate(("n", "n_target")):
-            np.add.at(sums[k], cells, part.column(name).flatten().to_numpy())
-    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sums[0].tobytes()]), pa.array([sums[1].tobytes()])], ["block", "n", "n_target"])
-
-
-def count_models(docs: DataFrame, text: str = "text", target: str = "is_target") -> np.ndarray:
-    """Background and target counts of every cell, over all whole texts; a null flag is not a target."""
-    flagged = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("is_target"))
-    counted = flagged.mapInArrow(_count, "block long, cells array<long>, n array<long>, n_target array<long>")
-    summed = counted.groupBy("block").applyInArrow(_sum_block, "block long, n binary, n_target binary")
-    counts = np.zeros((2, WORD_CELLS + PAIR_CELLS), np.int64)
-    for row in summed.toLocalIterator():
-        for k, name in enumerate(("n", "n_target")):
-            counts[k, row["block"] : row["block"] + BLOCK] = np.frombuffer(row[name], np.int64)
-    return counts
-
-
-def _losses(counts: np.ndarray, own: np.ndarray, cells: tuple[np.ndarray, ...]) -> np.ndarray:
+    before[starts] = 0
+    pairs = hashing.mix(hashes + before * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    distinct, places = np.unique(np.concatenate([hashes & ~np.uint64(1), pairs, np.zeros(len(starts), np.uint64)]), return_inverse=True)
+    earlier = np.zeros(len(hashes), np.int64)
+    earlier[1:] = places[: max(len(hashes) - 1, 0)]
+    earlier[starts] = 0
+    return distinct, places, earlier, words.bounds
+
+
+def _add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts over all slices of the hashes in one shard, for each slice in the order it sent them."""
+    rows = [row for part in parts for row in part.to_pylist()]
+    hashes = [np.cumsum(_unpack(row["steps"], np.uint64), dtype=np.uint64) for row in rows]
+    distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    is_pair = distinct % np.uint64(2) == 1
+    sums = [np.bincount(places, np.concatenate([_unpack(row[name]) for row in rows]), len(distinct)).astype(np.int64) for name in ("n", "n_target")]
+    shared = [int((~is_pair).sum()), *[int(s[is_pair].sum()) for s in sums]]
+    ends = np.cumsum([len(h) for h in hashes])
+    for row, end, own in zip(rows, ends, hashes):
+        wanted = places[end - len(own) : end]
+        columns = [[row["slice"]], [row["shard"]], *[[_pack(s[wanted])] for s in sums], *[[value] for value in shared]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "shard", "n", "n_target", "vocabulary", "words", "target_words"])
+
+
+def _losses(counts: np.ndarray, own: np.ndarray, places: tuple[np.ndarray, ...], total: int, vocabulary: int) -> np.ndarray:
     """Bits per word when the word itself (``own``) is taken out of the counts."""
-    words, before, pairs = cells
-    total = counts[:WORD_CELLS].sum()
-    alone = (np.maximum(counts[words] - own, 0) + 0.5) / (total - own + 0.5 * WORD_CELLS)
+    words, before, pairs = places
+    alone = (np.maximum(counts[words] - own, 0) + 0.5) / (total - own + 0.5 * vocabulary)
     after = np.maximum(counts[pairs] - own, 0) / np.maximum(counts[before] - own, 1)
     return -np.log2(0.4 * np.minimum(after, 1) + 0.6 * alone)
 
 
-def loss_differences(docs: DataFrame, counts: np.ndarray, doc_id: str = "doc_id", text: str = "text", target: str = "is_target") -> DataFrame:
+def loss_differences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", target: str = "is_target") -> DataFrame:
     """Loss per word under both models and their difference: low means close to the target.
 
-    Returns ``doc_id, n_words, target_loss, background_loss, difference``.  Each word is
-    predicted by counts that leave it out, so a target document gains nothing from itself.  A
-    text without words, null included, has null losses.
+    Returns ``doc_id, n_words, target_loss, background_loss, difference``.  Both models learn
+    from ``docs``; a null flag is not a target.  Each word is predicted by counts that leave it
+    out, so a target document gains nothing from itself.  A text without words, null included,
+    has null losses.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    @F.arrow_udf("struct<n_words:bigint,target_loss:double,background_loss:double>")
-    def score(column: pa.Array, chosen: pa.Array) -> pa.Array:
-        parts, flags = [], np.array(chosen.to_pylist(), bool)
-        for first, end, texts in hashing.text_slices(column):
-            words, before, pairs, bounds = _cells(texts)
-            n = np.diff(bounds)
-            own = np.repeat(flags[first:end], n).astype(np.int64)
-            values = [pa.array(n)]
-            for k, left_out in ((1, own), (0, np.ones_like(own))):
-                sums = np.concatenate([[0], np.cumsum(_losses(shared.value[k], left_out, (words, before, pairs)))])[bounds]
-                values.append(pa.array(np.diff(sums) / np.maximum(n, 1), mask=n == 0))
-            parts.append(pa.StructArray.from_arrays(values, ["n_words", "target_loss", "background_loss"]))
-        return pa.concat_arrays(parts)
-
-    scored = docs.select(F.col(doc_id).alias("doc_id"), score(F.col(text), F.coalesce(F.col(target), F.lit(False))).alias("s"))
-    return scored.select("doc_id", "s.*", (F.col("s.target_loss") - F.col("s.background_loss")).alias("difference"))
+    flagged = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("is_target"))
+    kind = flagged.schema["doc_id"].dataType.simpleString()
+    slices = stored(flagged.mapInArrow(_slices, f"ids array<{kind}>, size long, flags binary, offsets binary, data binary"))
+    slices = slices.withColumn("slice", F.monotonically_increasing_id())
+    shards = 1 + (slices.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
+    limits = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                flags, texts = _opened(row)
+                distinct, places, _, bounds = _grams(texts)
+                chosen = np.repeat(flags, np.diff(bounds))
+                chosen = np.concatenate([chosen, chosen, flags[np.diff(bounds) > 0]])
+                counts = [np.bincount(p, minlength=len(distinct)) for p in (places, places[chosen])]
+                edges = [*np.searchsorted(distinct, limits), len(distinct)]
+                parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+                steps = [_pack(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts]
+                columns = [[row["slice"]] * shards, list(range(shards)), steps, *[[_pack(c[part]) for part in parts] for c in counts]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "shard", "steps", "n", "n_target"])
+
+    def score(answers: pa.Table, asked: pa.Table) -> pa.Table:
+        flags, texts = _opened(asked.select(["flags", "offsets", "data"]).to_pylist()[0])
+        _, places, before, bounds = _grams(texts)
+        rows, n = sorted(answers.to_pylist(), key=lambda row: row["shard"]), np.diff(bounds)
+        vocabulary = sum(row["vocabulary"] for row in rows)
+        at = (places[: len(before)], before, places[len(before) : 2 * len(before)])
+        own, losses = np.repeat(flags, n).astype(np.int64), []
+        for name, total, left_out in (("n_target", "target_words", own), ("n", "words", np.ones_like(own))):
+            counts = np.concatenate([_unpack(row[name]) for row in rows])
+            each = _losses(counts, left_out, at, sum(row[total] for row in rows), vocabulary)
+            losses.append(np.diff(np.concatenate([[0], np.cumsum(each)])[bounds]) / np.maximum(n, 1))
+        ids = asked.column("ids").combine_chunks().flatten()
+        return pa.table([ids, pa.array(n), *[pa.array(loss, mask=n == 0) for loss in losses]], ["doc_id", "n_words", "target_loss", "background_loss"])
+
+    asked = slices.mapInArrow(ask, "slice long, shard long, steps binary, n binary, n_target binary")
+    answers = asked.groupBy("shard").applyInArrow(
+        _add_up, "slice long, shard long, n binary, n_target binary, vocabulary long, words long, target_words long"
+    )
+    scored = answers.groupBy("slice").cogroup(slices.groupBy("slice")).applyInArrow(
+        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double"
+    )
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from limitledger.llm.balancing import balance_sources
 from limitledger.llm.compression import with_compression_verdict
-from limitledger.llm.cross_entropy import count_models, loss_differences
+from limitledger.llm.cross_entropy import loss_differences
 from limitledger.llm.language import train_language_model, with_language
 from limitledger.llm.near_duplicates import near_duplicates
 from limitledger.llm.nearest import nearest_vectors, usable_vectors
@@ -15,7 +15,7 @@ from limitledger.llm.packing import pack_pieces, token_pieces
 from limitledger.llm.personal_data import candidate_spans, estimate_reliability, find_personal_data, personal_data_report
 from limitledger.llm.repeats import without_repeats
 from limitledger.llm.secret_scan import find_secrets, labelled_samples, likelihood_ratios, secret_report
-from limitledger.llm.storage import stored
+from limitledger.llm.storage import compressed, restored, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,8 +71,9 @@ def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How closely every document resembles those labelled as good text."""
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
     # Labels grow with the documents, so they are never sent whole to every task.
-    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good.distinct().hint("merge"), "doc_id", "left")
-    return loss_differences(docs, count_models(docs))
+    docs = _table(spark, folder, "documents").select("doc_id", compressed("text").alias("text"))
+    marked = docs.join(good.distinct().hint("merge"), "doc_id", "left")
+    return loss_differences(marked.withColumn("text", restored("text")))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
