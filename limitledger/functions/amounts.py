@@ -28,9 +28,13 @@ def to_money(value: Column) -> Column:
     return value.cast(MONEY)
 
 
-def strict_sum(value: Column, present: Column | None = None) -> Column:
+def strict_sum(value: Column, present: Column | None = None, null_amounts: str = "void") -> Column:
     """Aggregate: sum of ``value`` over the rows where ``present`` holds (all rows by default),
-    null as soon as one of those rows has a null value, and null when there are no rows."""
+    null as soon as one of those rows has a null value, and null when there are no rows.
+
+    ``null_amounts="skip"`` leaves null values out instead; the sum is null when none is left."""
+    if null_amounts == "skip":
+        return F.sum(value if present is None else F.when(present, value))
     if present is None:
         rows = F.count(F.lit(1))
         total = F.sum(value)

@@ -15,12 +15,15 @@ def extract_product_code(reference: Column, ref_format: str = "text") -> Column:
     """Four-character product code: characters 1-4 of a 7-character reference
     (``CCCC.SS``), characters 3-6 of a 9-character one (``PPCCCC.SS``), else null.
 
-    ``ref_format="numeric"`` reads references that went through a numeric column: leading
-    zeros and trailing zeros of the fraction do not count."""
+    ``ref_format="numeric"`` reads references as a numeric column would hold them: digits with
+    an optional point and decimals, spaces around them aside, lose leading zeros and the
+    zeros that end the decimals.  Any other reference stays as it is."""
     if ref_format == "numeric":
-        shortened = F.regexp_replace(reference, r"^0+(?=[0-9])", "")
-        reference = F.regexp_replace(shortened, r"(\.[0-9]*?)0+\z", "$1")
-        reference = F.regexp_replace(reference, r"\.\z", "")
+        number = F.trim(reference)
+        number = F.regexp_replace(number, r"^0+(?=[0-9])", "")
+        number = F.regexp_replace(number, r"(\.[0-9]*?)0+\z", "$1")
+        number = F.regexp_replace(number, r"\.\z", "")
+        reference = F.when(reference.rlike(r"^ *[0-9]+(\.[0-9]*)? *\z"), number).otherwise(reference)
     elif ref_format != "text":
         raise ValueError(f"ref_format is 'text' or 'numeric', not {ref_format!r}")
     n = F.length(reference)
@@ -42,7 +45,7 @@ DEFAULT_CLASS = {"loan": OTHER, "guarantee": REVOLVING, "lc": REVOLVING}
 
 def classify_product(reference: Column, source: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Class of a balance reference for ``source`` ('loan', 'guarantee' or 'lc')."""
-    return classify_code(extract_product_code(reference), DEFAULT_CLASS[source], rules)
+    return classify_code(extract_product_code(reference, rules.reference_format), DEFAULT_CLASS[source], rules)
 
 
 def known_code(code: Column, rules: Rules = DEFAULT_RULES) -> Column:

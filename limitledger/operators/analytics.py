@@ -130,7 +130,7 @@ def _product_rows(loans, guarantees, lcs, rules: Rules, deduplicate_loans: bool)
         convert_currency(coerce_amount(F.col("os_lc_amount")), F.col("contract_ccy"), rules).alias("amount"),
     )
     rows = loan_part.unionByName(guarantee_part).unionByName(lc_part)
-    code = extract_product_code(F.col("reference"))
+    code = extract_product_code(F.col("reference"), rules.reference_format)
     default = F.when(F.col("source") == LOAN, F.lit(DEFAULT_CLASS[LOAN])).otherwise(F.lit(DEFAULT_CLASS[GUARANTEE]))
     klass = F.when(known_code(code, rules), classify_code(code, OTHER, rules)).otherwise(default)
     return rows.withColumns({"product_code": code, "class": klass})
@@ -230,20 +230,27 @@ def unconverted_guarantees(guarantees: DataFrame) -> DataFrame:
     )
 
 
+def days_overdue(text: Column) -> Column:
+    """Days overdue when the text is only digits, else null; more than nine digits count as a
+    billion days."""
+    significant = F.regexp_replace(text, r"^0+(?=[0-9])", "")
+    return F.when(
+        text.rlike(r"^[0-9]+\z"), F.when(F.length(significant) > 9, F.lit(10**9)).otherwise(significant.try_cast("int"))
+    )
+
+
+# Buckets of days overdue from the worst to the mildest, with the days each starts after.
+OVERDUE_BUCKETS = (("over_360", 360), ("181-360", 180), ("91-180", 90), ("31-90", 30), ("1-30", -1))
+
+
+def overdue_bucket(days: Column) -> Column:
+    """The bucket of a number of days, 'unknown' without one."""
+    return F.coalesce(*[F.when(days > after, F.lit(bucket)) for bucket, after in OVERDUE_BUCKETS], F.lit("unknown"))
+
+
 def overdue_ageing(overdue: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Overdue overdraft amounts per customer and days-overdue bucket."""
-    days_text = F.col("overdue_days")
-    days = days_text.try_cast("long")
-    digits = days_text.rlike(r"^[0-9]+\z")
-    bucket = (
-        F.when(~F.coalesce(digits, F.lit(False)), F.lit("unknown"))
-        .when(days.isNull(), F.lit("over_360"))
-        .when(days <= 30, F.lit("1-30"))
-        .when(days <= 90, F.lit("31-90"))
-        .when(days <= 180, F.lit("91-180"))
-        .when(days <= 360, F.lit("181-360"))
-        .otherwise(F.lit("over_360"))
-    )
+    bucket = overdue_bucket(days_overdue(F.col("overdue_days")))
     customer = normalize_customer_key(F.col("customer"))
     rows = overdue.select(
         customer.alias("customer_id"), bucket.alias("bucket"), coerce_amount(F.col("amount_lcy")).alias("amount")

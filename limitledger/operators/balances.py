@@ -7,6 +7,9 @@ customer and class), and sources are then added skipping nulls.  Both steps run
 single aggregation keyed by customer (and class or date where asked) with one conditional
 strict sum per source, so the plan shuffles each balance row once and pre-aggregates on the
 map side; a customer holding a large share of the rows does not overload one task.
+
+``by`` names further columns that part the rows, such as the close of an archive: they are
+carried along, and nothing is de-duplicated or added up across them.
 """
 
 from __future__ import annotations
@@ -32,20 +35,26 @@ FUNDED_SOURCES = (LOAN, OVERDRAFT, OVERDUE, CARD)
 DISTINCT_LOAN_COLUMNS = ("txn_date", "customer_id", "co_code", "limit_refference", "ld_id", "amount")
 
 
-def distinct_loans(loans: DataFrame) -> DataFrame:
-    """Loan rows projected to the six identifying columns, each distinct row once.
+def typed_loans(loans: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Loan rows projected to the six identifying columns.
 
-    The amount is typed first, so '100' and '100.00' are the same row; the same contract
-    under another statement date stays separate.
+    The amount is typed, so '100' and '100.00' are the same; the same contract under another
+    statement date stays separate.
     """
     return loans.select(
+        *by,
         "txn_date",
         normalize_customer_key(F.col("customer")).alias("customer_id"),
         "co_code",
         "limit_refference",
         "ld_id",
         coerce_amount(F.col("amount_lcy")).alias("amount"),
-    ).distinct()
+    )
+
+
+def distinct_loans(loans: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Loan rows projected to the six identifying columns, each distinct row once."""
+    return typed_loans(loans, by).distinct()
 
 
 def debit_balances(overdrafts: DataFrame, cards: DataFrame) -> DataFrame:
@@ -55,8 +64,9 @@ def debit_balances(overdrafts: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def _overdraft_debts(overdrafts: DataFrame) -> DataFrame:
+def _overdraft_debts(overdrafts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return overdrafts.select(
+        *by,
         F.lit(OVERDRAFT).alias("source"),
         F.col("so_taikhoan").alias("account"),
         normalize_customer_key(F.col("customer")).alias("customer_id"),
@@ -66,8 +76,9 @@ def _overdraft_debts(overdrafts: DataFrame) -> DataFrame:
     ).filter(F.col("debt") > 0)
 
 
-def _card_debts(cards: DataFrame) -> DataFrame:
+def _card_debts(cards: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return cards.select(
+        *by,
         F.lit(CARD).alias("source"),
         F.col("visa_contract").alias("account"),
         normalize_customer_key(F.col("cif")).alias("customer_id"),
@@ -77,9 +88,10 @@ def _card_debts(cards: DataFrame) -> DataFrame:
     ).filter(F.col("debt") > 0)
 
 
-def loan_rows(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def loan_rows(loans: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """De-duplicated loans with their class ('revolving', 'non_revolving' or 'other')."""
-    return distinct_loans(loans).select(
+    return distinct_loans(loans, by).select(
+        *by,
         F.lit(LOAN).alias("source"),
         "customer_id",
         classify_product(F.col("limit_refference"), LOAN, rules).alias("class"),
@@ -89,15 +101,16 @@ def loan_rows(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def overdraft_rows(overdrafts: DataFrame) -> DataFrame:
-    return _overdraft_debts(overdrafts).select(
-        "source", "customer_id", F.lit(REVOLVING).alias("class"), F.col("debt").alias("amount"), "txn_date", "branch"
+def overdraft_rows(overdrafts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return _overdraft_debts(overdrafts, by).select(
+        *by, "source", "customer_id", F.lit(REVOLVING).alias("class"), F.col("debt").alias("amount"), "txn_date", "branch"
     )
 
 
-def overdue_rows(overdue: DataFrame) -> DataFrame:
+def overdue_rows(overdue: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """All overdue overdraft rows, revolving, amount as given (no sign change or filter)."""
     return overdue.select(
+        *by,
         F.lit(OVERDUE).alias("source"),
         normalize_customer_key(F.col("customer")).alias("customer_id"),
         F.lit(REVOLVING).alias("class"),
@@ -107,15 +120,16 @@ def overdue_rows(overdue: DataFrame) -> DataFrame:
     )
 
 
-def card_rows(cards: DataFrame) -> DataFrame:
-    return _card_debts(cards).select(
-        "source", "customer_id", F.lit(REVOLVING).alias("class"), F.col("debt").alias("amount"), "txn_date", "branch"
+def card_rows(cards: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return _card_debts(cards, by).select(
+        *by, "source", "customer_id", F.lit(REVOLVING).alias("class"), F.col("debt").alias("amount"), "txn_date", "branch"
     )
 
 
-def guarantee_rows(guarantees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def guarantee_rows(guarantees: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Remaining guarantee value, taken as already in dong whatever the currency says."""
     return guarantees.select(
+        *by,
         F.lit(GUARANTEE).alias("source"),
         normalize_customer_key(F.col("customer")).alias("customer_id"),
         classify_product(F.col("limit_reference"), GUARANTEE, rules).alias("class"),
@@ -125,9 +139,10 @@ def guarantee_rows(guarantees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def lc_rows(lcs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def lc_rows(lcs: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Outstanding letters of credit converted to dong, all rows kept."""
     return lcs.select(
+        *by,
         F.lit(LC).alias("source"),
         normalize_customer_key(F.col("cif_id")).alias("customer_id"),
         classify_product(F.col("credit_line"), LC, rules).alias("class"),
@@ -137,13 +152,13 @@ def lc_rows(lcs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def funded_rows(loans, overdrafts, overdue, cards, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def funded_rows(loans, overdrafts, overdue, cards, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Loans (de-duplicated), overdraft debts, overdue overdrafts and card debts stacked."""
     return (
-        loan_rows(loans, rules)
-        .unionByName(overdraft_rows(overdrafts))
-        .unionByName(overdue_rows(overdue))
-        .unionByName(card_rows(cards))
+        loan_rows(loans, rules, by)
+        .unionByName(overdraft_rows(overdrafts, by))
+        .unionByName(overdue_rows(overdue, by))
+        .unionByName(card_rows(cards, by))
     )
 
 
@@ -156,65 +171,68 @@ def keep_reportable(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rows.filter(~(funded | lc))
 
 
-def balance_rows(loans, overdrafts, overdue, cards, guarantees, lcs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def balance_rows(
+    loans, overdrafts, overdue, cards, guarantees, lcs, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()
+) -> DataFrame:
     """All six balance sources in one row shape, placeholder customers removed."""
     rows = (
-        funded_rows(loans, overdrafts, overdue, cards, rules)
-        .unionByName(guarantee_rows(guarantees, rules))
-        .unionByName(lc_rows(lcs, rules))
+        funded_rows(loans, overdrafts, overdue, cards, rules, by)
+        .unionByName(guarantee_rows(guarantees, rules, by))
+        .unionByName(lc_rows(lcs, rules, by))
     )
     return keep_reportable(rows, rules)
 
 
-def source_part(source: str, cls: str) -> Column:
+def source_part(source: str, cls: str, rules: Rules = DEFAULT_RULES, class_column: str = "class") -> Column:
     """Aggregate: strict sum of one source and class within the group."""
-    return strict_sum(F.col("amount"), (F.col("source") == source) & (F.col("class") == cls))
+    present = (F.col("source") == source) & (F.col(class_column) == cls)
+    return strict_sum(F.col("amount"), present, rules.null_amounts)
 
 
-def funded_part(cls: str) -> Column:
+def funded_part(cls: str, rules: Rules = DEFAULT_RULES, class_column: str = "class") -> Column:
     """Aggregate: funded balance of one class, strict per source and added skipping nulls."""
-    return add_skip_nulls(*[source_part(s, cls) for s in FUNDED_SOURCES])
+    return add_skip_nulls(*[source_part(s, cls, rules, class_column) for s in FUNDED_SOURCES])
 
 
-def _strict_by(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(to_money(strict_sum(F.col("amount"))).alias("balance"))
+def _strict_by(rows: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
+    return rows.groupBy(*keys).agg(to_money(strict_sum(F.col("amount"), null_amounts=rules.null_amounts)).alias("balance"))
 
 
 def loan_balances(loans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Outstanding loans per customer and class, strict sums over distinct loan rows."""
-    return _strict_by(loan_rows(loans, rules), ["customer_id", "class"])
+    return _strict_by(loan_rows(loans, rules), ["customer_id", "class"], rules)
 
 
 def overdraft_balances(overdrafts: DataFrame) -> DataFrame:
     """Overdrawn amounts per customer, all revolving."""
-    return _strict_by(overdraft_rows(overdrafts), ["customer_id", "class"])
+    return _strict_by(overdraft_rows(overdrafts), ["customer_id", "class"], DEFAULT_RULES)
 
 
-def overdue_overdraft_balances(overdue: DataFrame) -> DataFrame:
+def overdue_overdraft_balances(overdue: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Overdue overdraft amounts per customer, strict sum, all revolving."""
-    return _strict_by(overdue_rows(overdue), ["customer_id", "class"])
+    return _strict_by(overdue_rows(overdue), ["customer_id", "class"], rules)
 
 
 def card_balances(cards: DataFrame) -> DataFrame:
     """Card debt per customer, all revolving."""
-    return _strict_by(card_rows(cards), ["customer_id", "class"])
+    return _strict_by(card_rows(cards), ["customer_id", "class"], DEFAULT_RULES)
 
 
 def guarantee_balances(guarantees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Remaining guarantee value per customer and class; no customer dropped."""
-    return _strict_by(guarantee_rows(guarantees, rules), ["customer_id", "class"])
+    return _strict_by(guarantee_rows(guarantees, rules), ["customer_id", "class"], rules)
 
 
 def lc_balances(lcs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Letters of credit in dong per customer and class, placeholder customers dropped."""
-    return _strict_by(keep_reportable(lc_rows(lcs, rules), rules), ["customer_id", "class"])
+    return _strict_by(keep_reportable(lc_rows(lcs, rules), rules), ["customer_id", "class"], rules)
 
 
-def _funded_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _funded_by(rows: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
     return rows.groupBy(*keys).agg(
         to_money(
             add_skip_nulls(
-                *[strict_sum(F.col("amount"), F.col("source") == s) for s in FUNDED_SOURCES]
+                *[strict_sum(F.col("amount"), F.col("source") == s, rules.null_amounts) for s in FUNDED_SOURCES]
             )
         ).alias("balance")
     )
@@ -223,7 +241,7 @@ def _funded_by(rows: DataFrame, keys: list[str]) -> DataFrame:
 def union_funded_balances(loans, overdrafts, overdue, cards, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Funded exposure per customer and class over the four funded sources."""
     rows = keep_reportable(funded_rows(loans, overdrafts, overdue, cards, rules), rules)
-    return _funded_by(rows, ["customer_id", "class"])
+    return _funded_by(rows, ["customer_id", "class"], rules)
 
 
 def exposure_by_statement_date(loans, overdrafts, overdue, cards, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -231,32 +249,73 @@ def exposure_by_statement_date(loans, overdrafts, overdue, cards, rules: Rules =
     rows = keep_reportable(funded_rows(loans, overdrafts, overdue, cards, rules), rules).withColumn(
         "statement_date", parse_statement_date(F.col("txn_date"))
     )
-    return _funded_by(rows, ["statement_date", "customer_id", "class"]).select(
+    return _funded_by(rows, ["statement_date", "customer_id", "class"], rules).select(
         "statement_date", "customer_id", "class", "balance"
     )
 
 
-def pivot_columns() -> dict[str, Column]:
+def pivot_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Aggregates of the wide per-customer balance row, one per source and class."""
     return {
-        "funded_revolving": funded_part(REVOLVING),
-        "funded_non_revolving": funded_part(NON_REVOLVING),
-        "funded_other": funded_part(OTHER),
-        "guarantee_revolving": source_part(GUARANTEE, REVOLVING),
-        "guarantee_non_revolving": source_part(GUARANTEE, NON_REVOLVING),
-        "lc_revolving": source_part(LC, REVOLVING),
-        "lc_non_revolving": source_part(LC, NON_REVOLVING),
+        "funded_revolving": funded_part(REVOLVING, rules),
+        "funded_non_revolving": funded_part(NON_REVOLVING, rules),
+        "funded_other": funded_part(OTHER, rules),
+        "guarantee_revolving": source_part(GUARANTEE, REVOLVING, rules),
+        "guarantee_non_revolving": source_part(GUARANTEE, NON_REVOLVING, rules),
+        "lc_revolving": source_part(LC, REVOLVING, rules),
+        "lc_non_revolving": source_part(LC, NON_REVOLVING, rules),
     }
 
 
-def pivot_balances(rows: DataFrame) -> DataFrame:
+def pivot_balances(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One wide row per customer with a fixed column for every source and class."""
-    return rows.groupBy("customer_id").agg(*[to_money(v).alias(k) for k, v in pivot_columns().items()])
+    return rows.groupBy("customer_id").agg(*[to_money(v).alias(k) for k, v in pivot_columns(rules).items()])
 
 
 def pivot_by_class(loans, overdrafts, overdue, cards, guarantees, lcs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per-class balances of every source reshaped to one row per customer."""
-    return pivot_balances(balance_rows(loans, overdrafts, overdue, cards, guarantees, lcs, rules))
+    return pivot_balances(balance_rows(loans, overdrafts, overdue, cards, guarantees, lcs, rules), rules)
+
+
+def statement_lines(loans, overdrafts, overdue, cards, guarantees, lcs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every row of the six extracts as the balance queries read it, before anything is left
+    out: amounts in dong, debts positive, accounts in credit negative.
+
+    Loan rows equal in their six identifying columns are one line with the number of its
+    ``copies``; every other row is a line of its own."""
+    none = F.lit(None).cast("string")
+
+    def shape(rows, source, contract, date, customer, branch, reference, amount, copies=F.lit(1).cast("long")):
+        klass = classify_product(reference, source, rules) if reference is not None else F.lit(REVOLVING)
+        return rows.select(
+            F.lit(source).alias("source"),
+            F.col(contract).alias("contract_id"),
+            date.alias("txn_date"),
+            customer.alias("customer_id"),
+            branch.alias("branch"),
+            (none if reference is None else reference).alias("reference"),
+            klass.alias("class"),
+            amount.alias("amount"),
+            copies.alias("copies"),
+        )
+
+    def key(column):
+        return normalize_customer_key(F.col(column))
+
+    def money(column):
+        return coerce_amount(F.col(column))
+
+    c = F.col
+    counted = typed_loans(loans).groupBy(*DISTINCT_LOAN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    lc_amount = convert_currency(money("os_lc_amount"), c("contract_ccy"), rules)
+    return (
+        shape(counted, LOAN, "ld_id", c("txn_date"), c("customer_id"), c("co_code"), c("limit_refference"), c("amount"), c("copies"))
+        .unionByName(shape(overdrafts, OVERDRAFT, "so_taikhoan", c("mov_date"), key("customer"), c("co_code"), None, -money("working_balance")))
+        .unionByName(shape(overdue, OVERDUE, "ld_id", c("txn_date"), key("customer"), c("co_code"), None, money("amount_lcy")))
+        .unionByName(shape(cards, CARD, "visa_contract", c("txn_date"), key("cif"), c("branch_code_t24"), None, -money("current_bal")))
+        .unionByName(shape(guarantees, GUARANTEE, "md_id", c("txn_date"), key("customer"), none, c("limit_reference"), money("giatri_con_lai_quydoi")))
+        .unionByName(shape(lcs, LC, "lc_number", none, key("cif_id"), none, c("credit_line"), lc_amount))
+    )
 
 
 def project_statement(loans, overdrafts, overdue, cards, guarantees, lcs) -> DataFrame:

@@ -12,6 +12,9 @@ branch, customer and code only the highest serial.  ``customer_limit_summary`` r
 chain as one plan: a narrow decode, one window shuffle for the version pick (with partial
 top-1 before the exchange) and one aggregation per customer (with partial aggregation), so a
 customer holding many lines never lands whole in one task.
+
+``by`` names further columns that part the lines, such as the close of an archive: versions,
+parents and totals are then judged within each of their values.
 """
 
 from __future__ import annotations
@@ -86,7 +89,7 @@ def _batch_excluded(rules: Rules) -> Column:
     return date_time.isNull() | date_time.isin(*rules.excluded_batch_dates)
 
 
-def decode_limit_lines(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def decode_limit_lines(limits: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Every limit line with its typed amounts, codes, normalised customer, liveness and branch.
 
     ``branch`` is null when the line fits no branch or, for stand-alone limits, when its
@@ -94,6 +97,7 @@ def decode_limit_lines(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """
     lid = F.col("limit_id")
     decoded = limits.select(
+        *by,
         "limit_id",
         "liability_number",
         "txn_date",
@@ -185,9 +189,9 @@ VERSION_FIELDS = ("serial", "amount", "available", "reducing_limit", "expiry_dat
 COPY_CHUNK_ROWS = 100_000
 
 
-def pick_latest(candidates: DataFrame) -> DataFrame:
+def pick_latest(candidates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Keep the first row of ``version_order`` per branch, customer and family."""
-    window = Window.partitionBy(*VERSION_KEYS).orderBy(*version_order())
+    window = Window.partitionBy(*by, *VERSION_KEYS).orderBy(*version_order())
     return candidates.withColumn("_version", F.row_number().over(window)).filter("_version = 1").drop("_version")
 
 
@@ -227,29 +231,29 @@ def superseded_versions(candidates: DataFrame) -> DataFrame:
     return repeat_rows(counted.select("limit_id", "customer_id", "_copies"), "_copies")
 
 
-def live_branch_lines(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def live_branch_lines(limits: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Live lines that fit a branch, cards under a parent included."""
-    return decode_limit_lines(limits, rules).filter(F.col("live") & F.col("branch").isNotNull())
+    return decode_limit_lines(limits, rules, by).filter(F.col("live") & F.col("branch").isNotNull())
 
 
-def drop_covered_cards(groups: DataFrame) -> DataFrame:
+def drop_covered_cards(groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows without the cards of customers that hold a parent limit.
 
     ``groups`` has one row per branch, customer and family, so a customer's rows are bounded
     by the number of codes and one window over them needs no second read of the lines."""
-    holds_parent = F.max((F.col("branch") == PARENT).cast("int")).over(Window.partitionBy("customer_id")) > 0
+    holds_parent = F.max((F.col("branch") == PARENT).cast("int")).over(Window.partitionBy(*by, "customer_id")) > 0
     return groups.withColumn("_covered", (F.col("branch") == CARD) & holds_parent).filter("not _covered").drop("_covered")
 
 
-def current_limits(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def current_limits(limits: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """The chosen line of every live limit with all of its decoded columns, in one read."""
-    return drop_covered_cards(pick_latest(live_branch_lines(limits, rules)))
+    return drop_covered_cards(pick_latest(live_branch_lines(limits, rules, by), by), by)
 
 
-def latest_limit_version(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def latest_limit_version(limits: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """The current version of every live limit: one row per branch, customer and family."""
-    return current_limits(limits, rules).select(
-        "branch", "customer_id", "family", "serial", "limit_id", "amount", "available", "reducing_limit"
+    return current_limits(limits, rules, by).select(
+        *by, "branch", "customer_id", "family", "serial", "limit_id", "amount", "available", "reducing_limit"
     )
 
 
@@ -294,11 +298,11 @@ def _child_aggregates(is_child: Column) -> dict[str, Column]:
     }
 
 
-def _card_aggregates(is_card: Column) -> dict[str, Column]:
+def _card_aggregates(is_card: Column, rules: Rules) -> dict[str, Column]:
     return {
         "revolving_limit": sum_or_zero(F.when(is_card, F.col("amount"))),
         "non_revolving_limit": F.lit(0),
-        "revolving_available": strict_sum(F.col("available"), is_card),
+        "revolving_available": strict_sum(F.col("available"), is_card, rules.null_amounts),
         "non_revolving_available": F.lit(0),
     }
 
@@ -320,7 +324,7 @@ def child_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def card_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer, granted and available amounts of the current card limits, all revolving."""
-    return _subtotals(latest_limit_version(limits, rules), CARD, _card_aggregates(F.lit(True)))
+    return _subtotals(latest_limit_version(limits, rules), CARD, _card_aggregates(F.lit(True), rules))
 
 
 def union_limit_totals(parent: DataFrame, child: DataFrame, card: DataFrame) -> DataFrame:
@@ -329,9 +333,10 @@ def union_limit_totals(parent: DataFrame, child: DataFrame, card: DataFrame) ->
     return stacked.groupBy("customer_id").agg(*[to_money(sum_or_zero(F.col(c))).alias(c) for c in AMOUNT_COLUMNS])
 
 
-def derive_limit_totals(totals: DataFrame) -> DataFrame:
+def derive_limit_totals(totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add total granted and total available to the four per-class amounts."""
     return totals.select(
+        *by,
         "customer_id",
         "revolving_limit",
         "non_revolving_limit",
@@ -342,8 +347,8 @@ def derive_limit_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def sum_versions(chosen: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per customer amounts over chosen versions of all three branches in one aggregation.
+def version_totals(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """Aggregates of a customer's amounts over its chosen versions of all three branches.
 
     Cards are picked before the parent exclusion here; since a customer keeps all of its
     cards or none, masking them by a per-customer ``has_parent`` flag gives the same sums as
@@ -354,7 +359,7 @@ def sum_versions(chosen: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     parts = {
         PARENT: _parent_aggregates(branch == PARENT, rules),
         CHILD: _child_aggregates(branch == CHILD),
-        CARD: _card_aggregates(branch == CARD),
+        CARD: _card_aggregates(branch == CARD, rules),
     }
     totals = {}
     for column in AMOUNT_COLUMNS:
@@ -364,20 +369,21 @@ def sum_versions(chosen: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             + F.coalesce(parts[CHILD][column], F.lit(0))
             + F.coalesce(card_part, F.lit(0))
         )
-    return chosen.groupBy("customer_id").agg(*[totals[c].alias(c) for c in AMOUNT_COLUMNS])
+    return totals
 
 
-def customer_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def customer_limit_totals(limits: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Per customer, the amounts of its parent, stand-alone and card limits together."""
-    return sum_versions(pick_latest(live_branch_lines(limits, rules)), rules)
+    chosen = pick_latest(live_branch_lines(limits, rules, by), by)
+    return chosen.groupBy(*by, "customer_id").agg(*[total.alias(c) for c, total in version_totals(rules).items()])
 
 
-def customer_limit_summary(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def customer_limit_summary(limits: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Per customer: revolving, non-revolving and total limit granted and still available.
 
     Row order and exact repeated rows do not change the result; no amount is null.
     """
-    return derive_limit_totals(customer_limit_totals(limits, rules))
+    return derive_limit_totals(customer_limit_totals(limits, rules, by), by)
 
 
 def customer_limit_summary_composed(limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,11 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limitledger.operators import analytics, approx, audits, balances, limits, report, scoring
+from limitledger.operators import (
+    analytics,
+    approx,
+    audits,
+    balances,
+    coverage,
+    limits,
+    movements,
+    portfolio,
+    reconciliation,
+    report,
+    scoring,
+)
+from limitledger.plans import archive
 from limitledger.rules import DEFAULT_RULES
 from limitledger.session import run_folder
 from limitledger.sources import sinks
-from limitledger.sources.extracts import EXTRACTS, Extracts
+from limitledger.sources.extracts import EXTRACTS, Extracts, read_archive_tables
 
 
 def _x(spark: SparkSession, data_dir: str) -> Extracts:
@@ -244,6 +257,80 @@ def limits_due_for_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.limits_due_for_renewal(_x(spark, data_dir).limits, limit_utilisation(spark, data_dir))
 
 
+def join_balances_to_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report over the limit summary with two facts from the limit lines added to it."""
+    x = _x(spark, data_dir)
+    table = report.with_limit_line_details(limits.customer_limit_summary(x.limits), x.limits)
+    return report.join_balances_to_limits(table, balances.balance_rows(*_balances(x)))
+
+
+def product_limit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = _x(spark, data_dir)
+    return coverage.product_limit_coverage(x.limits, x.loans, x.guarantees, x.lcs)
+
+
+def expired_limit_drawings(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = _x(spark, data_dir)
+    return coverage.expired_limit_drawings(x.limits, x.loans, x.guarantees, x.lcs)
+
+
+def limit_utilisation_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.limit_utilisation_by_branch(limit_utilisation(spark, data_dir), _x(spark, data_dir).loans)
+
+
+def contract_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.contract_register(*_balances(_x(spark, data_dir)))
+
+
+def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.portfolio_at_risk(*_balances(_x(spark, data_dir)))
+
+
+def exposure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = _x(spark, data_dir)
+    return reconciliation.exposure_reconciliation(limits.customer_limit_summary(x.limits), *_balances(x))
+
+
+def rule_choice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = _x(spark, data_dir)
+    return reconciliation.rule_choice_impact(x.limits, *_balances(x))
+
+
+# The archive of earlier closes.
+
+def exposure_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the exposure report of every archived close that the history at ``out_dir`` lacks
+    (a new folder under the session's checkpoint root when not given) and return the history."""
+    folder = out_dir or run_folder(spark, "exposure-backfill")
+    return archive.exposure_backfill(spark, read_archive_tables(spark, data_dir), folder)
+
+
+def archive_current_close(
+    spark: SparkSession, data_dir: str, close_date: str = "20260429", out_dir: str | None = None
+) -> DataFrame:
+    """Add the current extracts to the archive as ``close_date`` and return its inventory.
+
+    The archive at ``out_dir`` (a new folder under the session's checkpoint root when not given)
+    is started from the plain archive tables of ``data_dir`` if it holds no close yet."""
+    folder = out_dir or run_folder(spark, "archive")
+    if archive.committed(spark, folder).isEmpty():
+        archive.start_archive(spark, folder, read_archive_tables(spark, data_dir))
+    archive.archive_close(spark, folder, _all(_x(spark, data_dir)), close_date)
+    return archive.archive_inventory(archive.read_archive(spark, folder))
+
+
+def loan_book_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.loan_book_movement(read_archive_tables(spark, data_dir)["loan_archive"])
+
+
+def overdue_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.overdue_roll_rates(read_archive_tables(spark, data_dir)["overdue_archive"])
+
+
+def limit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.limit_change_log(read_archive_tables(spark, data_dir)["limit_archive"])
+
+
 # Reading rules and delivery checks.
 
 def parse_statement_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,25 @@ EXTRACTS: dict[str, Extract] = {
     )
 }
 
+@dataclass(frozen=True)
+class Archive:
+    """An archive table: the extract it keeps and the columns kept of it, beside ``close_date``."""
+
+    extract: str
+    columns: tuple[str, ...]
+
+
+# In the order in which the exposure report takes its statements.
+ARCHIVES: dict[str, Archive] = {
+    "limit_archive": Archive("limit_extract", EXTRACTS["limit_extract"].required),
+    "loan_archive": Archive("loan_extract", EXTRACTS["loan_extract"].required),
+    "overdraft_archive": Archive("overdraft_extract", EXTRACTS["overdraft_extract"].required),
+    "overdue_archive": Archive("overdue_extract", (*EXTRACTS["overdue_extract"].required, "overdue_days")),
+    "card_archive": Archive("card_extract", EXTRACTS["card_extract"].required),
+    "guarantee_archive": Archive("guarantee_extract", ("md_id", *EXTRACTS["guarantee_extract"].required)),
+    "lc_archive": Archive("lc_extract", (*EXTRACTS["lc_extract"].required, "lc_number")),
+}
+
 DATED_EXTRACTS = tuple(name for name, e in EXTRACTS.items() if e.date is not None)
 FUNDED_EXTRACTS = ("loan_extract", "overdraft_extract", "overdue_extract", "card_extract")
 
@@ -102,6 +121,16 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(extract_schema(name)).parquet(extract_path(data_dir, name))
 
 
+def archive_schema(name: str) -> StructType:
+    """``close_date`` and the kept columns of an archive table, all text."""
+    return StructType([StructField(c, StringType(), True) for c in ("close_date", *ARCHIVES[name].columns)])
+
+
+def read_archive_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The archive of earlier closes stored as plain Parquet tables under ``data_dir``."""
+    return {name: spark.read.schema(archive_schema(name)).parquet(extract_path(data_dir, name)) for name in ARCHIVES}
+
+
 class Extracts:
     """Lazy access to the extracts of one statement folder, read on first use."""
 

@@ -57,9 +57,8 @@ def funded_group_totals(rows: DataFrame) -> DataFrame:
 def funded_from_groups(groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Funded balance per customer and class from the per-source group totals."""
     source = F.col("source")
-    parts = [
-        F.max(F.when((source == s) & (F.col("rows") == F.col("filled")), F.col("total"))) for s in FUNDED_SOURCES
-    ]
+    usable = (F.col("rows") == F.col("filled")) | F.lit(rules.null_amounts == "skip")
+    parts = [F.max(F.when((source == s) & usable, F.col("total"))) for s in FUNDED_SOURCES]
     grouped = keep_reportable(groups, rules).groupBy("customer_id", "class").agg(
         *[p.alias(f"_part_{i}") for i, p in enumerate(parts)]
     )

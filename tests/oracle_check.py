@@ -13,7 +13,7 @@ import duckdb
 
 from limitledger.plans import jobs
 from limitledger.plans.oracles import oracle_queries
-from limitledger.sources.extracts import EXTRACTS
+from limitledger.sources.extracts import ARCHIVES, EXTRACTS
 
 
 def _norm(value):
@@ -38,7 +38,7 @@ def _norm(value):
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in EXTRACTS:
+    for name in (*EXTRACTS, *ARCHIVES):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
