@@ -7,6 +7,7 @@ collected.  They are the entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limitledger.operators import (
     analytics,
@@ -331,6 +332,19 @@ def limit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.limit_change_log(read_archive_tables(spark, data_dir)["limit_archive"])
 
 
+def overdue_early_warning(spark: SparkSession, data_dir: str, close_date: str = "20260429") -> DataFrame:
+    """Early warning for the newest archived close and for the current extracts, dated ``close_date``."""
+    x, archived = _x(spark, data_dir), read_archive_tables(spark, data_dir)
+
+    def snapshots(name: str, current: DataFrame) -> DataFrame:
+        kept = archived[name]
+        return kept.unionByName(current.withColumn("close_date", F.lit(close_date)).select(*kept.columns))
+
+    return scoring.overdue_early_warning(
+        snapshots("limit_archive", x.limits), snapshots("loan_archive", x.loans), snapshots("overdue_archive", x.overdue)
+    )
+
+
 # Reading rules and delivery checks.
 
 def parse_statement_date(spark: SparkSession, data_dir: str) -> DataFrame:
