@@ -81,11 +81,16 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         first = end
 
 
+def sequence_hashes(codes: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of every prefix of 64-bit codes: entry i covers ``codes[:i]``."""
+    out = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers_of(_BASE, len(codes) + 1)[:-1], out=out[1:])
+    return out
+
+
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Polynomial hashes of every prefix: entry i covers ``data[:i]``."""
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers_of(_BASE, len(data) + 1)[:-1], out=out[1:])
-    return out
+    return sequence_hashes(_BYTE_CODES[data])
 
 
 def range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
