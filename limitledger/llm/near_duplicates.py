@@ -4,7 +4,11 @@ A document is the set of its five-word shingles.  Each permutation of the shingl
 signature values, the smallest and the largest, so half as many permutations suffice.  Bands of
 four values put likely copies in a common bucket.  Every member of a bucket is compared with
 two pivots of the bucket on the full shingle sets, and confirmed links join documents into
-components.  Work therefore grows with the number of documents, not with the square of a group.
+components.  That settles most buckets with work in proportion to the documents.
+
+Where members of one bucket still belong to several components, those outside the largest one
+are compared with all members, block by block, so that no link between two components is
+missed.  The members of the largest component are never compared with each other.
 """
 
 from __future__ import annotations
@@ -24,6 +28,12 @@ SHINGLE_WORDS = 5
 PERMUTATIONS = 50
 BAND_VALUES = 4
 
+# Documents on either side of one block of comparisons.
+BLOCK_DOCS = 512
+
+# Shingles that a block compares at once.
+BLOCK_SHINGLES = 8192
+
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(1, 1 << 32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32)
@@ -110,6 +120,69 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set on the left shares with each on the right."""
+    found = np.intersect1d(*[np.unique(np.concatenate(side)) for side in (left, right)], assume_unique=True)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(found), BLOCK_SHINGLES):
+        shingles = found[start : start + BLOCK_SHINGLES]
+        sides = []
+        for sets in (left, right):
+            rows, values = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+            column = np.minimum(np.searchsorted(shingles, values), len(shingles) - 1)
+            held = shingles[column] == values
+            side = np.zeros((len(sets), len(shingles)), np.float32)
+            side[rows[held], column[held]] = 1
+            sides.append(side)
+        counts += sides[0] @ sides[1].T
+    return counts
+
+
+def _block_links(block: pa.Table, percent: int) -> pa.Table:
+    """The components that links within a block join, each with the smallest it reaches there."""
+    outside = block.column("outside").to_numpy()
+    root, sets = block.column("root").to_numpy(), [np.frombuffer(x, np.uint64) for x in block.column("shingles").to_pylist()]
+    sides = [np.flatnonzero(outside), np.flatnonzero(~outside)]
+    if not all(map(len, sides)):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    shared = _shared_counts(*[[sets[i] for i in side] for side in sides])
+    sizes = np.array([len(x) for x in sets])
+    linked = 100 * shared >= percent * (sizes[sides[0]][:, None] + sizes[sides[1]] - shared)
+    names, place = np.unique(root, return_inverse=True)
+    least, above, below = np.arange(len(names)), place[sides[0]], place[sides[1]]
+    while True:
+        before = least.copy()
+        np.minimum.at(least, above, np.where(linked, least[below], len(names)).min(1))
+        np.minimum.at(least, below, np.where(linked, least[above][:, None], len(names)).min(0))
+        if (before == least).all():
+            break
+    joined = least < np.arange(len(names))
+    return pa.table({"a": names[joined], "b": names[least[joined]]})
+
+
+def _links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the components found so far, from buckets that hold several of them.
+
+    ``members`` are ``band, key, node, root``.  A bucket of two is settled by its pivots."""
+    bucket = ["band", "key"]
+    parts = members.groupBy(*bucket, "root").count().groupBy(*bucket).agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"), F.count("*").alias("roots"),
+        (F.sum("count") - F.max("count")).alias("others"),
+    ).where("roots > 1 AND size > 2")
+    met = members.join(parts, bucket)
+    blocks = [F.ceil(F.col(c) / BLOCK_DOCS).cast("int") for c in ("others", "size")]
+    own = [F.pmod(F.xxhash64("node"), n).cast("int") for n in blocks]
+    shape = lambda rows, outside, x, y: rows.select(*bucket, "node", "root", F.lit(outside).alias("outside"), x.alias("x"), y.alias("y"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    tiles = shape(met.where("root != largest"), True, own[0], every(blocks[1])).union(shape(met, False, every(blocks[0]), own[1]))
+    filled = tiles.join(sets.withColumnRenamed("doc_id", "node"), "node")
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _block_links(block, percent)
+
+    return filled.groupBy(*bucket, "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """The component of near copies that each document belongs to.
 
@@ -119,9 +192,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     space, with A to Z in lower case.  Null and empty texts have no shingles and link with
     nothing.  ``doc_id`` is an integer key without nulls; other columns are left out.
 
-    Documents with equal sets are one before the search.  A link between different sets can be
-    missed in two ways: no band agrees (under 1 in 10,000 at the limit of similarity), or a
-    document is similar to neither pivot in any of its 25 buckets.
+    Documents with equal sets are one before the search.  A link between different sets is missed
+    only if none of their 25 bands agrees (under 1 in 10,000 at the limit of similarity).
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketch = stored(plain.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
@@ -141,7 +213,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(plain.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets, "doc_id long, shingles binary"))
     roots = smallest_reachable(_confirmed(pairs, sets, percent))
-    named = classes.drop("bands").join(roots, "node", "left").select("set_a", "set_b", F.coalesce("root", "node").alias("root"))
+    rooted = stored(classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    members = rooted.select("node", "root", F.posexplode("bands").alias("band", "key"))
+    joined = smallest_reachable(_links_between(members, sets, percent)).toDF("root", "joined")
+    named = rooted.drop("bands", "node").join(joined, "root", "left").select("set_a", "set_b", F.coalesce("joined", "root").alias("root"))
     component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id"))
     return (
         sketch.drop("bands").join(named, ["set_a", "set_b"], "left")
