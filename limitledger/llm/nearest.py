@@ -38,11 +38,14 @@ def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
 
 
 def fit_index(vectors: DataFrame, sample_rows: int = 20000, group_rows: int = 500, most_groups: int = 4096) -> VectorIndex:
-    """Place centroids by k-means on at most ``sample_rows`` vectors, chosen by a hash of their id."""
+    """Place centroids by k-means on at most ``sample_rows`` vectors, chosen by a hash of their id.
+
+    Only vectors of the sample's commonest length (the shortest among equals) are indexed."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
-    sample = np.array(rows["vector"].tolist())
-    if not len(sample):
+    if not len(rows):
         return VectorIndex(np.eye(1), np.zeros((1, 1)))
+    lengths = rows["vector"].map(len)
+    sample = np.array(rows["vector"][lengths == lengths.mode()[0]].tolist())
     random = np.random.Generator(np.random.PCG64(3))
     groups = int(min(max(vectors.count() // group_rows, 1), most_groups, max(len(sample) // 8, 1)))
     centroids = sample[random.choice(len(sample), groups, replace=False)]
@@ -72,7 +75,11 @@ def _scan(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rotation: n
             stop = min(start + BLOCK, size)
             partial = partial + ((turned[left, start:stop] - turned_query[start:stop]) ** 2).sum(1)
             slack = 1.0 if stop == size else stop / size * (1 + CONFIDENCE / np.sqrt(stop)) ** 2
-            near = partial <= limit * slack + 1e-9
+            # The relative margin covers rounding; the k best so far stay whatever the test says.
+            bound = limit * slack * (1 + 1e-9)
+            near = partial <= bound
+            if near.sum() < k:
+                near = partial <= (np.partition(partial, k - 1)[k - 1] if len(partial) > k else np.inf)
             left, partial = left[near], partial[near]
         score = np.sqrt(((vectors[left] - query) ** 2).sum(1))
         for i in np.lexsort((ids[left], score))[:k]:
@@ -85,7 +92,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe_s
     Both tables come from ``usable_vectors``; ids are unique.  A query never finds the vector
     with its own id.  Ties go to the smaller id.  A query looks into ``probe_share`` of all
     groups, ``least_probes`` at least, and further ones until they hold more than ``k``
-    vectors.  Vectors whose length differs from the sample's take no part.  Large groups are
+    vectors.  Vectors of another length than the index's take no part.  Large groups are
     split, so one frequent vector does not fill a task.
     """
     index = fit_index(vectors)
