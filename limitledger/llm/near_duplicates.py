@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limitledger.llm import hashing
@@ -29,7 +29,10 @@ PERMUTATIONS = 50
 BAND_VALUES = 4
 
 # Documents on either side of one block of comparisons.
-BLOCK_DOCS = 512
+BLOCK_DOCS = 2048
+
+# Most rows whose keys are sent to all tasks to pick out their sets; beyond, the sets are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 # Shingles that a block compares at once.
 BLOCK_SHINGLES = 8192
@@ -140,9 +143,9 @@ def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
 
 def _block_links(block: pa.Table, percent: int) -> pa.Table:
     """The components that links within a block join, each with the smallest it reaches there."""
-    outside = block.column("outside").to_numpy()
+    outside, inside = block.column("outside").to_numpy(), block.column("inside").to_numpy()
     root, sets = block.column("root").to_numpy(), [np.frombuffer(x, np.uint64) for x in block.column("shingles").to_pylist()]
-    sides = [np.flatnonzero(outside), np.flatnonzero(~outside)]
+    sides = [np.flatnonzero(outside), np.flatnonzero(inside)]
     if not all(map(len, sides)):
         return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     shared = _shared_counts(*[[sets[i] for i in side] for side in sides])
@@ -163,24 +166,37 @@ def _block_links(block: pa.Table, percent: int) -> pa.Table:
 def _links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between the components found so far, from buckets that hold several of them.
 
-    ``members`` are ``band, key, node, root``.  A bucket of two is settled by its pivots."""
+    ``members`` are ``band, key, node, root``."""
     bucket = ["band", "key"]
-    parts = members.groupBy(*bucket, "root").count().groupBy(*bucket).agg(
-        F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"), F.count("*").alias("roots"),
+    several = members.groupBy(*bucket).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    met = stored(members.join(several.select(*bucket), bucket))
+    parts = met.groupBy(*bucket, "root").count().groupBy(*bucket).agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("others"),
-    ).where("roots > 1 AND size > 2")
-    met = members.join(parts, bucket)
+    )
+    sized = met.join(parts, bucket).withColumn("other", F.col("root") != F.col("largest"))
     blocks = [F.ceil(F.col(c) / BLOCK_DOCS).cast("int") for c in ("others", "size")]
     own = [F.pmod(F.xxhash64("node"), n).cast("int") for n in blocks]
-    shape = lambda rows, outside, x, y: rows.select(*bucket, "node", "root", F.lit(outside).alias("outside"), x.alias("x"), y.alias("y"))
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    tiles = shape(met.where("root != largest"), True, own[0], every(blocks[1])).union(shape(met, False, every(blocks[0]), own[1]))
-    filled = tiles.join(sets.withColumnRenamed("doc_id", "node"), "node")
+    yes, no, one = F.lit(True), F.lit(False), blocks[1] == 1
+
+    def shape(rows: DataFrame, outside: Column, inside: Column, x: Column, y: Column) -> DataFrame:
+        columns = {"outside": outside, "inside": inside, "x": x, "y": y}
+        return rows.select(*bucket, "node", "root", *[c.alias(n) for n, c in columns.items()])
+
+    tiles = stored(
+        shape(sized.where(one), F.col("other"), yes, F.lit(0), F.lit(0))
+        .union(shape(sized.where(~one & F.col("other")), yes, no, own[0], every(blocks[1])))
+        .union(shape(sized.where(~one), no, yes, every(blocks[0]), own[1]))
+    )
+    sets = sets.withColumnRenamed("doc_id", "node")
+    if tiles.count() <= BROADCAST_ROWS:
+        sets = sets.join(F.broadcast(tiles.select("node").distinct()), "node", "left_semi")
 
     def compare(block: pa.Table) -> pa.Table:
         return _block_links(block, percent)
 
-    return filled.groupBy(*bucket, "x", "y").applyInArrow(compare, "a long, b long")
+    return tiles.join(sets, "node").groupBy(*bucket, "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -205,7 +221,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pivots = members.groupBy("band", "key").agg(
         F.count("*").alias("size"), F.min("node").alias("first"), F.min(mixed)["node"].alias("other")
     ).where("size > 1")
-    met = members.join(pivots, ["band", "key"])
+    met = stored(members.join(pivots, ["band", "key"]))
     pairs = stored(
         met.select(F.col("node").alias("b"), F.explode(F.array("first", "other")).alias("a")).where("a != b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -213,10 +229,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(plain.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets, "doc_id long, shingles binary"))
     roots = smallest_reachable(_confirmed(pairs, sets, percent))
-    rooted = stored(classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    members = rooted.select("node", "root", F.posexplode("bands").alias("band", "key"))
+    rooted = classes.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # A bucket of two is settled by its pivots.
+    members = met.where("size > 2").select("band", "key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     joined = smallest_reachable(_links_between(members, sets, percent)).toDF("root", "joined")
-    named = rooted.drop("bands", "node").join(joined, "root", "left").select("set_a", "set_b", F.coalesce("joined", "root").alias("root"))
+    named = rooted.drop("node").join(joined, "root", "left").select("set_a", "set_b", F.coalesce("joined", "root").alias("root"))
     component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id"))
     return (
         sketch.drop("bands").join(named, ["set_a", "set_b"], "left")
