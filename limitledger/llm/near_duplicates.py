@@ -168,13 +168,11 @@ def _links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     ``members`` are ``band, key, node, root``."""
     bucket = ["band", "key"]
-    several = members.groupBy(*bucket).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    met = stored(members.join(several.select(*bucket), bucket))
-    parts = met.groupBy(*bucket, "root").count().groupBy(*bucket).agg(
+    parts = members.groupBy(*bucket, "root").count().groupBy(*bucket).agg(
         F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("others"),
-    )
-    sized = met.join(parts, bucket).withColumn("other", F.col("root") != F.col("largest"))
+    ).where("others > 0")
+    sized = members.join(parts, bucket).withColumn("other", F.col("root") != F.col("largest"))
     blocks = [F.ceil(F.col(c) / BLOCK_DOCS).cast("int") for c in ("others", "size")]
     own = [F.pmod(F.xxhash64("node"), n).cast("int") for n in blocks]
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
