@@ -6,8 +6,8 @@ target documents.  The difference of the two losses per word is low for text tha
 target.
 
 Texts are kept in slices.  Each slice sends every distinct word and pair once to the shard that
-its hash belongs to, the shards add up the counts of all slices, and each slice gets back the
-counts it asked for.  A word that all documents hold therefore costs one entry per slice.
+its hash belongs to, the shards add up the counts of all slices, and each slice gets back what
+the others counted.  A word that all documents hold therefore costs one entry per slice.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from limitledger.llm import hashing
 from limitledger.llm.storage import stored
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 6 << 20
 # Text whose words and pairs one shard counts, on average.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
+# Text whose bytes are hashed at once; a hash takes eight times the room of its byte.
+HASHED_BYTES = 1 << 20
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -40,7 +42,7 @@ def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per slice of texts, with the documents' ids and whether they are targets."""
-    packer = zstandard.ZstdCompressor(level=3)
+    packer = zstandard.ZstdCompressor(level=6)
     for batch in batches:
         for first, end, texts in hashing.text_slices(batch.column(1), SLICE_BYTES):
             ids = pa.ListArray.from_arrays(pa.array([0, end - first], pa.int32()), batch.column(0)[first:end])
@@ -56,6 +58,18 @@ def _opened(row: dict) -> tuple[np.ndarray, hashing.Texts]:
     return np.frombuffer(unpack(row["flags"]), bool), texts
 
 
+def _word_hashes(data: np.ndarray, words: hashing.Words) -> np.ndarray:
+    """The hash of every word, worked out for a stretch of text at a time."""
+    hashes, first = np.zeros(len(words.starts), np.uint64), 0
+    while first < len(hashes):
+        start = words.starts[first]
+        end = max(int(np.searchsorted(words.ends, start + HASHED_BYTES, "right")), first + 1)
+        prefixes = hashing.prefix_hashes(data[start : words.ends[end - 1]])
+        hashes[first:end] = hashing.range_hashes(prefixes, words.starts[first:end] - start, words.ends[first:end] - start)
+        first = end
+    return hashes
+
+
 def _grams(texts: hashing.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct hashes in order, the places among them of all words, pairs and starts, those of the
     words before, and the bounds of each text's words.
@@ -63,7 +77,7 @@ def _grams(texts: hashing.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     Words have even hashes and pairs odd ones; 0 stands for the start of a text.
     """
     words = hashing.split_words(texts)
-    hashes = hashing.range_hashes(hashing.prefix_hashes(texts.data), words.starts, words.ends)
+    hashes = _word_hashes(texts.data, words)
     starts = words.bounds[:-1][np.diff(words.bounds) > 0]
     before = np.zeros_like(hashes)
     before[1:] = hashes[:-1]
@@ -76,18 +90,27 @@ def _grams(texts: hashing.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return distinct, places, earlier, words.bounds
 
 
+def _own_counts(flags: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often a slice holds each of its distinct hashes, in all texts and in the targets."""
+    chosen = np.repeat(flags, np.diff(bounds))
+    chosen = np.concatenate([chosen, chosen, flags[np.diff(bounds) > 0]])
+    return np.bincount(places), np.bincount(places[chosen], minlength=places.max(initial=-1) + 1)
+
+
 def _add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts over all slices of the hashes in one shard, for each slice in the order it sent them."""
+    """Counts in all other slices of the hashes in one shard, for each slice in the order it sent them."""
     rows = [row for part in parts for row in part.to_pylist()]
-    hashes = [np.cumsum(_unpack(row["steps"], np.uint64), dtype=np.uint64) for row in rows]
-    distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    hashes = [np.cumsum(_unpack(row.pop("steps"), np.uint64), dtype=np.uint64) for row in rows]
+    ends = np.cumsum([len(h) for h in hashes])
+    hashes = np.concatenate(hashes)
+    distinct, places = np.unique(hashes, return_inverse=True)
+    del hashes
     is_pair = distinct % np.uint64(2) == 1
     sums = [np.bincount(places, np.concatenate([_unpack(row[name]) for row in rows]), len(distinct)).astype(np.int64) for name in ("n", "n_target")]
     shared = [int((~is_pair).sum()), *[int(s[is_pair].sum()) for s in sums]]
-    ends = np.cumsum([len(h) for h in hashes])
-    for row, end, own in zip(rows, ends, hashes):
-        wanted = places[end - len(own) : end]
-        columns = [[row["slice"]], [row["shard"]], *[[_pack(s[wanted])] for s in sums], *[[value] for value in shared]]
+    for row, start, end in zip(rows, [0, *ends], ends):
+        others = [_pack(s[places[start:end]] - _unpack(row[name])) for s, name in zip(sums, ("n", "n_target"))]
+        columns = [[row["slice"]], [row["shard"]], *[[value] for value in others + shared]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "shard", "n", "n_target", "vocabulary", "words", "target_words"])
 
 
@@ -120,9 +143,7 @@ def loss_differences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 row = batch.slice(i, 1).to_pylist()[0]
                 flags, texts = _opened(row)
                 distinct, places, _, bounds = _grams(texts)
-                chosen = np.repeat(flags, np.diff(bounds))
-                chosen = np.concatenate([chosen, chosen, flags[np.diff(bounds) > 0]])
-                counts = [np.bincount(p, minlength=len(distinct)) for p in (places, places[chosen])]
+                counts = _own_counts(flags, places, bounds)
                 edges = [*np.searchsorted(distinct, limits), len(distinct)]
                 parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
                 steps = [_pack(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts]
@@ -136,8 +157,9 @@ def loss_differences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         vocabulary = sum(row["vocabulary"] for row in rows)
         at = (places[: len(before)], before, places[len(before) : 2 * len(before)])
         own, losses = np.repeat(flags, n).astype(np.int64), []
-        for name, total, left_out in (("n_target", "target_words", own), ("n", "words", np.ones_like(own))):
-            counts = np.concatenate([_unpack(row[name]) for row in rows])
+        here, here_target = _own_counts(flags, places, bounds)
+        for name, total, left_out, known in (("n_target", "target_words", own, here_target), ("n", "words", np.ones_like(own), here)):
+            counts = known + np.concatenate([_unpack(row[name]) for row in rows])
             each = _losses(counts, left_out, at, sum(row[total] for row in rows), vocabulary)
             losses.append(np.diff(np.concatenate([[0], np.cumsum(each)])[bounds]) / np.maximum(n, 1))
         ids = asked.column("ids").combine_chunks().flatten()
