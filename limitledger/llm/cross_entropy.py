@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from limitledger.llm import hashing
 from limitledger.llm.storage import stored
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 # Text whose words and pairs one shard counts, on average.
 SHARD_BYTES = 8 << 20
 # Text whose bytes are hashed at once; a hash takes eight times the room of its byte.
@@ -41,21 +41,23 @@ def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per slice of texts, with the documents' ids and whether they are targets."""
+    """One row per slice of texts, with the documents' ids."""
     packer = zstandard.ZstdCompressor(level=6)
     for batch in batches:
         for first, end, texts in hashing.text_slices(batch.column(1), SLICE_BYTES):
             ids = pa.ListArray.from_arrays(pa.array([0, end - first], pa.int32()), batch.column(0)[first:end])
-            flags = np.array(batch.column(2)[first:end].to_pylist(), bool)
-            packed = [packer.compress(part.tobytes()) for part in (flags, texts.offsets, texts.data)]
+            packed = [packer.compress(part.tobytes()) for part in (texts.offsets, texts.data)]
             columns = [ids, pa.array([len(texts.data)]), *[pa.array([part], pa.binary()) for part in packed]]
-            yield pa.RecordBatch.from_arrays(columns, ["ids", "size", "flags", "offsets", "data"])
+            yield pa.RecordBatch.from_arrays(columns, ["ids", "size", "offsets", "data"])
 
 
 def _opened(row: dict) -> tuple[np.ndarray, hashing.Texts]:
+    """Whether each text of a slice is a target, and the texts."""
     unpack = zstandard.ZstdDecompressor().decompress
     texts = hashing.Texts(np.frombuffer(unpack(row["data"]), np.uint8), np.frombuffer(unpack(row["offsets"]), np.int64))
-    return np.frombuffer(unpack(row["flags"]), bool), texts
+    flags = np.zeros(len(texts), bool)
+    flags[row["targets"] or []] = True
+    return flags, texts
 
 
 def _word_hashes(data: np.ndarray, words: hashing.Words) -> np.ndarray:
@@ -122,18 +124,23 @@ def _losses(counts: np.ndarray, own: np.ndarray, places: tuple[np.ndarray, ...],
     return -np.log2(0.4 * np.minimum(after, 1) + 0.6 * alone)
 
 
-def loss_differences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", target: str = "is_target") -> DataFrame:
+def loss_differences(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Loss per word under both models and their difference: low means close to the target.
 
     Returns ``doc_id, n_words, target_loss, background_loss, difference``.  Both models learn
-    from ``docs``; a null flag is not a target.  Each word is predicted by counts that leave it
+    from ``docs``; ``targets`` has a column ``doc_id`` that names the target documents.  Ids may
+    repeat on either side, and a null one names nothing.  Each word is predicted by counts that leave it
     out, so a target document gains nothing from itself.  A text without words, null included,
     has null losses.
     """
-    flagged = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("is_target"))
-    kind = flagged.schema["doc_id"].dataType.simpleString()
-    slices = stored(flagged.mapInArrow(_slices, f"ids array<{kind}>, size long, flags binary, offsets binary, data binary"))
+    plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    kind = plain.schema["doc_id"].dataType.simpleString()
+    slices = stored(plain.mapInArrow(_slices, f"ids array<{kind}>, size long, offsets binary, data binary"))
     slices = slices.withColumn("slice", F.monotonically_increasing_id())
+    # Targets grow with the documents: they meet the ids, and only places within a slice meet the texts.
+    named = slices.select("slice", F.posexplode("ids").alias("place", "doc_id")).join(targets.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    marks = named.groupBy("slice").agg(F.collect_list("place").alias("targets"))
+    marked = slices.join(marks.hint("merge"), "slice", "left")
     shards = 1 + (slices.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
     limits = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
 
@@ -151,7 +158,7 @@ def loss_differences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "shard", "steps", "n", "n_target"])
 
     def score(answers: pa.Table, asked: pa.Table) -> pa.Table:
-        flags, texts = _opened(asked.select(["flags", "offsets", "data"]).to_pylist()[0])
+        flags, texts = _opened(asked.select(["targets", "offsets", "data"]).to_pylist()[0])
         _, places, before, bounds = _grams(texts)
         rows, n = sorted(answers.to_pylist(), key=lambda row: row["shard"]), np.diff(bounds)
         vocabulary = sum(row["vocabulary"] for row in rows)
@@ -165,11 +172,11 @@ def loss_differences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         ids = asked.column("ids").combine_chunks().flatten()
         return pa.table([ids, pa.array(n), *[pa.array(loss, mask=n == 0) for loss in losses]], ["doc_id", "n_words", "target_loss", "background_loss"])
 
-    asked = slices.mapInArrow(ask, "slice long, shard long, steps binary, n binary, n_target binary")
+    asked = marked.mapInArrow(ask, "slice long, shard long, steps binary, n binary, n_target binary")
     answers = asked.groupBy("shard").applyInArrow(
         _add_up, "slice long, shard long, n binary, n_target binary, vocabulary long, words long, target_words long"
     )
-    scored = answers.groupBy("slice").cogroup(slices.groupBy("slice")).applyInArrow(
+    scored = answers.groupBy("slice").cogroup(marked.groupBy("slice")).applyInArrow(
         score, f"doc_id {kind}, n_words long, target_loss double, background_loss double"
     )
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

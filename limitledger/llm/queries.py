@@ -15,7 +15,7 @@ from limitledger.llm.packing import pack_pieces, token_pieces
 from limitledger.llm.personal_data import candidate_spans, estimate_reliability, find_personal_data, personal_data_report
 from limitledger.llm.repeats import without_repeats
 from limitledger.llm.secret_scan import find_secrets, labelled_samples, likelihood_ratios, secret_report
-from limitledger.llm.storage import compressed, restored, stored
+from limitledger.llm.storage import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,11 +69,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How closely every document resembles those labelled as good text."""
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
-    # Labels grow with the documents, so they are never sent whole to every task.
-    docs = _table(spark, folder, "documents").select("doc_id", compressed("text").alias("text"))
-    marked = docs.join(good.distinct().hint("merge"), "doc_id", "left")
-    return loss_differences(marked.withColumn("text", restored("text")))
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return loss_differences(_table(spark, folder, "documents"), good)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
