@@ -35,15 +35,10 @@ def strict_sum(value: Column, present: Column | None = None, null_amounts: str =
     ``null_amounts="skip"`` leaves null values out instead; the sum is null when none is left."""
     if null_amounts == "skip":
         return F.sum(value if present is None else F.when(present, value))
-    if present is None:
-        rows = F.count(F.lit(1))
-        total = F.sum(value)
-        filled = F.count(value)
-    else:
-        rows = F.count(F.when(present, F.lit(1)))
-        total = F.sum(F.when(present, value))
-        filled = F.count(F.when(present, value))
-    return F.when(rows == filled, total)
+    missing = value.isNull() if present is None else present & value.isNull()
+    total = F.sum(value if present is None else F.when(present, value))
+    # One flag instead of two counts: wide groupings hold many of these sums per customer.
+    return F.when(F.max(F.when(missing, F.lit(True))).isNull(), total)
 
 
 def sum_or_zero(value: Column) -> Column:

@@ -190,8 +190,16 @@ def source_part(source: str, cls: str, rules: Rules = DEFAULT_RULES, class_colum
 
 
 def funded_part(cls: str, rules: Rules = DEFAULT_RULES, class_column: str = "class") -> Column:
-    """Aggregate: funded balance of one class, strict per source and added skipping nulls."""
-    return add_skip_nulls(*[source_part(s, cls, rules, class_column) for s in FUNDED_SOURCES])
+    """Aggregate: funded balance of one class, strict per source and added skipping nulls.
+
+    Every sum takes memory for each customer of a task, so there are no more than needed: only
+    loans have another class than revolving, and overdraft and card debts, which are never
+    missing, share a sum."""
+    loans = source_part(LOAN, cls, rules, class_column)
+    if cls != REVOLVING:
+        return loans
+    debts = F.sum(F.when(F.col("source").isin(OVERDRAFT, CARD), F.col("amount")))
+    return add_skip_nulls(loans, source_part(OVERDUE, cls, rules, class_column), debts)
 
 
 def _strict_by(rows: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
