@@ -24,6 +24,7 @@ from limitledger.operators.balances import (
     GUARANTEE,
     LC,
     LOAN,
+    class_totals,
     distinct_loans,
     funded_part,
     funded_rows,
@@ -76,7 +77,7 @@ def exposure_without_limit(summary: DataFrame, balances: DataFrame) -> DataFrame
     is a grouping rather than a join.
     """
     stacked = summary.select("customer_id", F.lit(True).alias("_limit")).unionByName(
-        balances.select("customer_id", "source", "class", "amount"), allowMissingColumns=True
+        class_totals(balances), allowMissingColumns=True
     )
     grouped = stacked.groupBy("customer_id").agg(
         F.max("_limit").alias("_limit"),

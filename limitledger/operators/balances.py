@@ -262,6 +262,15 @@ def exposure_by_statement_date(loans, overdrafts, overdue, cards, rules: Rules =
     )
 
 
+def class_totals(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``balance_rows`` added up per customer, source and class, with the same columns.
+
+    A wide grouping by customer gives the same sums over these rows.  Grouped first, a task that
+    holds many customers keeps one sum for each, not one for every column of the wide row."""
+    total = strict_sum(F.col("amount"), null_amounts=rules.null_amounts)
+    return rows.groupBy("customer_id", "source", "class").agg(total.alias("amount"))
+
+
 def pivot_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Aggregates of the wide per-customer balance row, one per source and class."""
     return {
@@ -277,7 +286,8 @@ def pivot_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
 
 def pivot_balances(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One wide row per customer with a fixed column for every source and class."""
-    return rows.groupBy("customer_id").agg(*[to_money(v).alias(k) for k, v in pivot_columns(rules).items()])
+    totals = class_totals(rows, rules)
+    return totals.groupBy("customer_id").agg(*[to_money(v).alias(k) for k, v in pivot_columns(rules).items()])
 
 
 def pivot_by_class(loans, overdrafts, overdue, cards, guarantees, lcs, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -20,6 +20,7 @@ from limitledger.operators.balances import (
     GUARANTEE,
     LC,
     balance_rows,
+    class_totals,
     funded_part,
     source_part,
 )
@@ -97,7 +98,7 @@ def join_balances_to_limits(limits: DataFrame, balances: DataFrame, rules: Rules
     clashing = sorted(set(further) & set(REPORT_BALANCE_COLUMNS))
     if clashing:
         raise ValueError(f"rename the columns {clashing} of the limit table; the balances take these names")
-    totals = balances.groupBy(F.col("customer_id").alias("_balance_customer")).agg(
+    totals = class_totals(balances, rules).groupBy(F.col("customer_id").alias("_balance_customer")).agg(
         *[v.alias(k) for k, v in report_balances(rules).items()]
     )
     joined = limits.join(totals, limits["customer_id"].eqNullSafe(totals["_balance_customer"]), "left")

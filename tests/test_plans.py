@@ -55,3 +55,12 @@ def test_superseded_versions_rank_only_the_top_of_each_group(spark, small_dir):
     plan = _plan(jobs.dropped_limit_audit(spark, small_dir))
     assert len(re.findall(r"\bWindow \[", plan)) == 1
     assert plan.count("WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize("name", ["pivot_by_class", "join_balances_to_limits", "exposure_without_limit"])
+def test_wide_balances_are_built_from_class_totals(spark, small_dir, name):
+    """Tasks over single loans keep one sum per customer and class, not one per column."""
+    import re
+
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert re.search(r"keys=\[customer_id#\d+, source#\d+, class#\d+\]", plan)
