@@ -57,6 +57,16 @@ def distinct_loans(loans: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return typed_loans(loans, by).distinct()
 
 
+def deal_out_loans(loans: DataFrame) -> DataFrame:
+    """The same loan rows dealt out by contract, so that ``distinct_loans`` works on small parts.
+
+    Repeats are few: sought where the files are read, they only fill the memory of those tasks.
+    All rows of a contract meet in one partition instead, so no further shuffle is needed.  The
+    number of partitions is given, as partitions merged by compressed size hold too many loans."""
+    partitions = int(loans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return loans.repartition(partitions, "ld_id")
+
+
 def debit_balances(overdrafts: DataFrame, cards: DataFrame) -> DataFrame:
     """Overdraft and card balances turned into positive debts, account by account."""
     return _overdraft_debts(overdrafts).select("source", "account", "customer_id", "debt").unionByName(

@@ -41,6 +41,11 @@ def _balances(x: Extracts):
     return (x.loans, x.overdrafts, x.overdue, x.cards, x.guarantees, x.lcs)
 
 
+def _dealt_balances(x: Extracts):
+    """The balance extracts for an analysis of every customer, which holds many sums in memory."""
+    return (balances.deal_out_loans(x.loans), *_balances(x)[1:])
+
+
 def _funded(x: Extracts):
     return (x.loans, x.overdrafts, x.overdue, x.cards)
 
@@ -116,7 +121,7 @@ def limit_expiry_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _x(spark, data_dir)
-    return report.exposure_table(limits.customer_limit_summary(x.limits), *_balances(x))
+    return report.exposure_table(limits.customer_limit_summary(x.limits), *_dealt_balances(x))
 
 
 def exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +185,7 @@ def exposure_by_statement_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balances.pivot_by_class(*_balances(_x(spark, data_dir)))
+    return balances.pivot_by_class(*_dealt_balances(_x(spark, data_dir)))
 
 
 def sink_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -194,7 +199,7 @@ def sink_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 # Analyses.
 
 def limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.limit_utilisation(exposure_report(spark, data_dir))
+    return analytics.limit_utilisation(exposure_table(spark, data_dir).select(*report.REPORT_COLUMNS))
 
 
 def over_limit_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +209,7 @@ def over_limit_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_without_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _x(spark, data_dir)
     return analytics.exposure_without_limit(
-        limits.customer_limit_summary(x.limits), balances.balance_rows(*_balances(x))
+        limits.customer_limit_summary(x.limits), balances.balance_rows(*_dealt_balances(x))
     )
 
 
@@ -262,7 +267,7 @@ def join_balances_to_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over the limit summary with two facts from the limit lines added to it."""
     x = _x(spark, data_dir)
     table = report.with_limit_line_details(limits.customer_limit_summary(x.limits), x.limits)
-    return report.join_balances_to_limits(table, balances.balance_rows(*_balances(x)))
+    return report.join_balances_to_limits(table, balances.balance_rows(*_dealt_balances(x)))
 
 
 def product_limit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +299,7 @@ def exposure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_choice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _x(spark, data_dir)
-    return reconciliation.rule_choice_impact(x.limits, *_balances(x))
+    return reconciliation.rule_choice_impact(x.limits, *_dealt_balances(x))
 
 
 # The archive of earlier closes.
@@ -419,4 +424,4 @@ def sampled_exposure_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _x(spark, data_dir)
-    return scoring.overdue_risk_score(limits.customer_limit_summary(x.limits), *_balances(x), rules=DEFAULT_RULES)
+    return scoring.overdue_risk_score(limits.customer_limit_summary(x.limits), *_dealt_balances(x), rules=DEFAULT_RULES)

@@ -64,3 +64,26 @@ def test_wide_balances_are_built_from_class_totals(spark, small_dir, name):
 
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert re.search(r"keys=\[customer_id#\d+, source#\d+, class#\d+\]", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_exposure_quantiles", "join_balances_to_limits", "exposure_without_limit", "unused_limits", "rule_choice_impact"]
+)
+def test_loans_are_dealt_out_before_repeats_are_removed(spark, small_dir, name):
+    """The tasks that read the loans hold none of them in memory, and one shuffle by contract serves."""
+    import re
+
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    above, read = re.split(r"Exchange hashpartitioning\(ld_id#\d+, 8\), REPARTITION_BY_NUM", plan)
+    assert "HashAggregate" not in read[: read.index("FileScan")]
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*ld_id#", above)
+
+
+def test_dealt_out_loans_give_the_same_distinct_rows(spark):
+    from limitledger.operators.balances import deal_out_loans, distinct_loans
+
+    columns = ["txn_date", "customer", "co_code", "limit_refference", "ld_id", "amount_lcy"]
+    rows = [("04/29/2026", str(i % 7), "B1", "6000.01", f"LD{i % 40}", "100" if i < 60 else "100.00") for i in range(120)]
+    loans = spark.createDataFrame(rows + [(None,) * 4 + ("LD1", None)] * 2, columns)
+    dealt = distinct_loans(deal_out_loans(loans))
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, distinct_loans(loans).collect()))
