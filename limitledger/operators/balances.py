@@ -57,14 +57,19 @@ def distinct_loans(loans: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return typed_loans(loans, by).distinct()
 
 
+def _deal_out(rows: DataFrame, column: str) -> DataFrame:
+    """The rows by ``column`` in as many partitions as the session sets for shuffles.
+
+    The number is given, as partitions merged by their compressed size hold too many rows."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def deal_out_loans(loans: DataFrame) -> DataFrame:
     """The same loan rows dealt out by contract, so that ``distinct_loans`` works on small parts.
 
     Repeats are few: sought where the files are read, they only fill the memory of those tasks.
-    All rows of a contract meet in one partition instead, so no further shuffle is needed.  The
-    number of partitions is given, as partitions merged by compressed size hold too many loans."""
-    partitions = int(loans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return loans.repartition(partitions, "ld_id")
+    All rows of a contract meet in one partition instead, so no further shuffle is needed."""
+    return _deal_out(loans, "ld_id")
 
 
 def debit_balances(overdrafts: DataFrame, cards: DataFrame) -> DataFrame:
@@ -276,9 +281,10 @@ def class_totals(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``balance_rows`` added up per customer, source and class, with the same columns.
 
     A wide grouping by customer gives the same sums over these rows.  Grouped first, a task that
-    holds many customers keeps one sum for each, not one for every column of the wide row."""
+    holds many customers keeps one sum for each, not one for every column of the wide row.  The
+    few totals of a customer then lie together, so the wide row is built where they are."""
     total = strict_sum(F.col("amount"), null_amounts=rules.null_amounts)
-    return rows.groupBy("customer_id", "source", "class").agg(total.alias("amount"))
+    return _deal_out(rows.groupBy("customer_id", "source", "class").agg(total.alias("amount")), "customer_id")
 
 
 def pivot_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:

@@ -66,6 +66,15 @@ def test_wide_balances_are_built_from_class_totals(spark, small_dir, name):
     assert re.search(r"keys=\[customer_id#\d+, source#\d+, class#\d+\]", plan)
 
 
+@pytest.mark.parametrize("name", ["pivot_by_class", "join_balances_to_limits", "exposure_without_limit"])
+def test_class_totals_of_a_customer_lie_together(spark, small_dir, name):
+    """No task that adds up the totals of a class also holds wide rows of customers."""
+    import re
+
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert re.search(r"Exchange hashpartitioning\(customer_id#\d+, 8\), REPARTITION_BY_NUM[^\n]*\n[^\n]*keys=\[customer_id#\d+, source#\d+, class#\d+\]", plan)
+
+
 @pytest.mark.parametrize(
     "name", ["approx_exposure_quantiles", "join_balances_to_limits", "exposure_without_limit", "unused_limits", "rule_choice_impact"]
 )
