@@ -27,6 +27,7 @@ from limitledger.operators.balances import (
 from limitledger.rules import DEFAULT_RULES, NON_REVOLVING, REVOLVING, Rules
 from limitledger.streaming.logs import advance_snapshot, read_batch, read_log, write_batch
 from limitledger.streaming.sources import every_distinct_loan
+from limitledger.streaming.state import state_on_disk
 
 GROUP_KEYS = ["customer_id", "class", "source"]
 
@@ -78,14 +79,15 @@ def start_funded_exposure(rows: DataFrame, table: str, checkpoint: str, rules: R
         groups = advance_snapshot(batch, groups_path, batch_id, GROUP_KEYS)
         funded_from_groups(groups, rules).write.mode("overwrite").parquet(current_path)
 
-    return (
-        funded_group_totals(rows)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(rows.sparkSession):
+        return (
+            funded_group_totals(rows)
+            .writeStream.outputMode("update")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_funded_exposure(spark: SparkSession, table: str) -> DataFrame:
@@ -139,14 +141,15 @@ def start_limit_breaches(rows: DataFrame, summary_table: str, table: str, checkp
         new_alerts = read_batch(spark, alerts_path, batch_id)
         advance_snapshot(new_alerts.select(*keys), alerted_path, batch_id, keys)
 
-    return (
-        funded_group_totals(rows)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(rows.sparkSession):
+        return (
+            funded_group_totals(rows)
+            .writeStream.outputMode("update")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_limit_breaches(spark: SparkSession, table: str) -> DataFrame:

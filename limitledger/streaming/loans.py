@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from limitledger.functions import to_money
 from limitledger.streaming.logs import advance_snapshot
 from limitledger.streaming.sources import DEDUP_KEYS, distinct_loan_stream, every_distinct_loan, keyed_loans
+from limitledger.streaming.state import state_on_disk
 
 
 def start_loan_dedup(loans: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -17,12 +18,13 @@ def start_loan_dedup(loans: DataFrame, target: str, checkpoint: str) -> Streamin
     from ``checkpoint`` neither loses nor repeats rows.  Runs until the available input is
     processed."""
     rows = distinct_loan_stream(loans).select(*DEDUP_KEYS)
-    return (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(target)
-    )
+    with state_on_disk(rows.sparkSession):
+        return (
+            rows.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(target)
+        )
 
 
 def read_loan_dedup(spark: SparkSession, target: str) -> DataFrame:
@@ -79,14 +81,15 @@ def start_loans_by_statement_date(loans: DataFrame, table: str, checkpoint: str)
         )
         current.write.mode("overwrite").parquet(current_path)
 
-    return (
-        loan_date_updates(loans)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(loans.sparkSession):
+        return (
+            loan_date_updates(loans)
+            .writeStream.outputMode("update")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_loans_by_statement_date(spark: SparkSession, table: str) -> DataFrame:

@@ -44,8 +44,8 @@ def every_distinct_loan(loans: DataFrame) -> DataFrame:
     """Each distinct loan row once, however late it arrives.
 
     Without a watermark no row is dropped for its date, so one mistyped future date cannot
-    hide later deliveries.  The state keeps one entry per distinct row; a large loan book
-    wants the RocksDB state store, which holds it on disk.
+    hide later deliveries.  The state keeps one entry per distinct row, so start the
+    stream under ``state_on_disk``.
     """
     return keyed_loans(loans).dropDuplicates(DEDUP_KEYS)
 

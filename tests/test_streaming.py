@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from limitledger.sources.extracts import EXTRACTS, extract_schema
-from limitledger.streaming.loans import read_loans_by_statement_date, start_loans_by_statement_date
+from limitledger.streaming.funded import funded_row_stream, start_funded_exposure, start_limit_breaches
+from limitledger.streaming.loans import read_loans_by_statement_date, start_loan_dedup, start_loans_by_statement_date
 from limitledger.streaming.logs import advance_snapshot
 from limitledger.streaming.sources import every_distinct_loan, stream_extract
 
@@ -72,3 +73,28 @@ def test_date_totals_count_late_loans_after_a_mistyped_future_date(spark):
         start_loans_by_statement_date(loans, f"{folder}/out", f"{folder}/state").awaitTermination()
     found = {str(r["statement_date"]): (r["rows"], r["contracts"], int(r["amount"])) for r in read_loans_by_statement_date(spark, f"{folder}/out").collect()}
     assert found == {"2026-03-01": (1, 1, 100), "2026-03-29": (2, 2, 200), "2062-04-29": (1, 1, 100)}
+
+
+def test_streams_keep_their_state_on_disk(spark):
+    """The state grows with the loans, so it must not lie in the heap; the session's setting stays."""
+    folder = tempfile.mkdtemp(prefix="limitledger-state-")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    columns = EXTRACTS["loan_extract"].columns
+    values = {"txn_date": "04/29/2026", "customer": "1000", "ld_id": "LD1", "amount_lcy": "100"}  # a made-up loan
+    spark.createDataFrame([tuple(values.get(c) for c in columns)], extract_schema("loan_extract")).write.parquet(f"{folder}/in")
+    loans = stream_extract(spark, f"{folder}/in", "loan_extract")
+    other = {name: stream_extract(spark, f"{folder}/in", name) for name in ("overdraft_extract", "overdue_extract", "card_extract")}
+    summary = "customer_id string, revolving_limit decimal(24,4), non_revolving_limit decimal(24,4)"
+    spark.createDataFrame([], summary).write.parquet(f"{folder}/summary")
+    rows = funded_row_stream(loans, *other.values())
+    for query in (
+        start_loan_dedup(loans, f"{folder}/rows", f"{folder}/state-rows"),
+        start_loans_by_statement_date(loans, f"{folder}/dates", f"{folder}/state-dates"),
+        start_funded_exposure(rows, f"{folder}/funded", f"{folder}/state-funded"),
+        start_limit_breaches(rows, f"{folder}/summary", f"{folder}/breaches", f"{folder}/state-breaches"),
+    ):
+        query.awaitTermination()
+        stores = [store for batch in query.recentProgress for store in batch["stateOperators"]]
+        assert stores and all("rocksdbPutCount" in store["customMetrics"] for store in stores)
+    assert spark.conf.get(provider) == before
