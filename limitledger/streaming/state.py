@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # RocksDB keeps the state on the executors' disks, within a set amount of memory for each
-# executor, and saves only the changes of a micro-batch.
+# executor, and saves only the changes of a micro-batch.  Counting its rows, which only a
+# stream's progress report would show, costs a further lookup for every row written.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
