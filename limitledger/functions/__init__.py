@@ -10,7 +10,7 @@ from limitledger.functions.amounts import (
     to_money,
 )
 from limitledger.functions.dates import parse_statement_date, parse_ymd_date, statement_ymd
-from limitledger.functions.keys import normalize_customer_key
+from limitledger.functions.keys import is_missing_key, normalize_customer_key
 from limitledger.functions.limit_id import child_code, parent_code, serial
 from limitledger.functions.products import (
     classify_code,
@@ -30,6 +30,7 @@ __all__ = [
     "convert_currency",
     "extract_product_code",
     "floor_at_zero",
+    "is_missing_key",
     "known_code",
     "normalize_customer_key",
     "parent_code",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month/day/year at the start of the text after leading spaces; anything after it is ignored.
-_MDY = r"^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
+# Month/day/year, but not year 0000, at the start of the text after leading spaces; anything
+# after it is ignored.
+_MDY = r"^ *([0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})"
 
 
 def parse_statement_date(raw: Column) -> Column:
@@ -14,8 +15,7 @@ def parse_statement_date(raw: Column) -> Column:
 
     Day-first text, ``n/a``, blanks, year 0000 and impossible calendar dates give null.
     """
-    text = F.regexp_extract(raw, _MDY, 1)
-    return F.when(~text.endswith("/0000"), F.try_to_date(text, "M/d/yyyy"))
+    return F.try_to_date(F.regexp_extract(raw, _MDY, 1), "M/d/yyyy")
 
 
 def statement_ymd(raw: Column) -> Column:

@@ -11,3 +11,9 @@ def normalize_customer_key(raw: Column) -> Column:
     last digit); any other text, the word ``null`` included, is kept exactly as given."""
     stripped = F.ltrim(raw, F.lit("0"))
     return F.when(raw.rlike(r"^[0-9]+\z"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(raw)
+
+
+def is_missing_key(raw: Column) -> Column:
+    """True when the key is missing, the word ``null``, or normalises to ``0``: zeros alone."""
+    zeros = (raw != "") & (F.ltrim(raw, F.lit("0")) == "")
+    return raw.isNull() | (raw == "null") | zeros

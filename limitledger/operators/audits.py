@@ -11,6 +11,7 @@ from limitledger.functions import (
     coerce_amount,
     convert_currency,
     extract_product_code,
+    is_missing_key,
     normalize_customer_key,
     parse_statement_date,
     statement_ymd,
@@ -111,8 +112,7 @@ def lc_conversions(lcs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def _failure_reason(extract_name: str) -> F.Column:
     e = EXTRACTS[extract_name]
-    key = normalize_customer_key(F.col(e.key))
-    bad_key = key.isNull() | key.isin("0", "null")
+    bad_key = is_missing_key(F.col(e.key))
     bad_amount = coerce_amount(F.col(e.amount)).isNull()
     reason = F
     if e.date is not None:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +51,18 @@ def scan_statements(
     """The seven statements as text frames with normalised column names, parsed once and kept
     as Parquet; optional columns absent from a file are added as nulls."""
     folder = run_folder(spark, "close-statements")
-    frames = {}
-    for name, extract in EXTRACTS.items():
+
+    def parse(name: str) -> DataFrame:
+        extract = EXTRACTS[name]
         frame = normalize_columns(scan_statement(spark, files[name], delimiter, multi_line))
         missing = [c for c in extract.columns if c not in frame.columns]
         frame = frame.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else frame
         frame.write.parquet(f"{folder}/{name}")
-        frames[name] = spark.read.parquet(f"{folder}/{name}")
-    return frames
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Small statements have few files, each read by one task: together they fill the cluster.
+    with ThreadPoolExecutor(len(EXTRACTS)) as pool:
+        return dict(zip(EXTRACTS, pool.map(parse, EXTRACTS)))
 
 
 def daily_exposure_close(

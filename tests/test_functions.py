@@ -10,6 +10,7 @@ from limitledger.functions import (
     coerce_amount,
     convert_currency,
     extract_product_code,
+    is_missing_key,
     normalize_customer_key,
     parse_statement_date,
     parse_ymd_date,
@@ -49,6 +50,16 @@ def test_customer_keys(spark):
     assert got == ["1001000007", "0", "0", "1000000001", "null", " 12", "A01", None]
 
 
+def test_missing_keys_are_those_that_normalise_to_a_placeholder(spark):
+    keys = ["0", "000", "0010", "1000", "null", "", " ", "0 ", "0\n", "A0", None]
+    normalised = _one(spark, keys, normalize_customer_key)
+    assert _one(spark, keys, is_missing_key) == [key in ("0", "null", None) for key in normalised]
+
+
+def test_year_zero_is_no_date(spark):
+    assert _one(spark, ["04/29/0000", "04/29/00001", "04/29/0001"], parse_statement_date) == [None, None, dt.date(1, 4, 29)]
+
+
 def test_product_codes_and_classes(spark):
     refs = ["1000.01", "102000.01", " 1000.01", "0002000.01", "9900.01", "1000.1", None]
     assert _one(spark, refs, extract_product_code) == ["1000", "2000", None, None, "9900", None, None]

@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from golden import LCS, LIMITS, LOANS, OVERDRAFTS, OVERDUE, CARDS, GUARANTEES, REPORT, SUMMARY, as_decimal_rows
 
-from limitledger.plans.close import daily_exposure_close, published
+from limitledger.plans.close import daily_exposure_close, published, scan_statements
 from limitledger.plans.history import merge_snapshot
 from limitledger.operators.limits import SUMMARY_COLUMNS
 from limitledger.operators.report import REPORT_COLUMNS
@@ -93,6 +94,19 @@ def test_daily_close_publishes_one_clean_snapshot_on_rerun(spark, folder):
     assert sorted((tuple(r)[:-1] for r in summary.collect()), key=repr) == sorted(as_decimal_rows(SUMMARY), key=repr)
 
 
+def test_daily_close_parses_all_statements_at_the_same_time(spark, folder, monkeypatch):
+    all_seven = threading.Barrier(7, timeout=60)
+    write = DataFrameWriter.parquet
+
+    def meet(self, path, *args, **kwargs):
+        all_seven.wait()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", meet)
+    frames = scan_statements(spark, _golden_files(folder))
+    assert len(frames) == 7 and frames["loan_extract"].count() == len(LOANS.splitlines()) - 1
+
+
 @pytest.mark.parametrize("stopped_at", ["quarantine", "limit_summary", "exposure_report", "_published"])
 def test_a_stopped_rerun_leaves_the_earlier_close_in_view(spark, folder, monkeypatch, stopped_at):
     files = _golden_files(folder)
